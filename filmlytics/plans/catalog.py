@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlytics.operators import cleaning, reports, text
+from filmlytics.operators import cleaning, evaluation, reports, requests, text, trials
 from filmlytics.plans import jobs
 from filmlytics.session import apply_defaults, dataset_folder
 from filmlytics.sources.store import path_exists, path_fingerprint
@@ -162,3 +162,60 @@ def genre_text_profile(spark, folder):
 
 def genre_term_weights(spark, folder):
     return text.genre_term_weights(film_table(spark, folder), stop_terms(spark, folder))
+
+
+# --- prediction requests ----------------------------------------------------
+
+def rating_requests(spark: SparkSession, folder: str) -> DataFrame:
+    apply_defaults(spark)
+    return read_table(spark, folder, "rating_requests")
+
+
+def parse_rating_requests(spark, folder):
+    return requests.parse_rating_requests(rating_requests(spark, folder))
+
+
+def validate_rating_requests(spark, folder):
+    return requests.validate_rating_requests(rating_requests(spark, folder))
+
+
+def quarantine_bad_requests(spark, folder):
+    """Write the quarantine table and the scorable requests; return the quarantine."""
+    scorable_path = dataset_folder(spark, folder, "requests", "scorable")
+    quarantine_path = dataset_folder(spark, folder, "requests", "quarantine")
+    return jobs.quarantine_requests(spark, rating_requests(spark, folder),
+                                    scorable_path, quarantine_path)
+
+
+# --- recorded predictions and search histories ------------------------------
+
+def regression_metrics(spark, folder):
+    apply_defaults(spark)
+    return evaluation.regression_metrics(read_table(spark, folder, "model_outputs"),
+                                         read_film_records(spark, folder))
+
+
+def prediction_errors(spark, folder):
+    apply_defaults(spark)
+    return evaluation.prediction_errors(read_table(spark, folder, "model_outputs"),
+                                        read_film_records(spark, folder))
+
+
+def verdict_bands(spark, folder):
+    apply_defaults(spark)
+    return evaluation.verdict_bands(read_table(spark, folder, "model_outputs"))
+
+
+def median_prune_trials(spark, folder):
+    apply_defaults(spark)
+    return trials.median_prune(read_table(spark, folder, "tuning_trials"))
+
+
+def best_trials(spark, folder):
+    apply_defaults(spark)
+    return trials.best_trials(read_table(spark, folder, "tuning_trials"))
+
+
+def phase_two_bounds(spark, folder):
+    apply_defaults(spark)
+    return trials.phase_two_bounds(read_table(spark, folder, "tuning_trials"))

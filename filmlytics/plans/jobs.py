@@ -18,3 +18,25 @@ def ingest_films(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     stored = stored_films(conform_schema(raw, RAW_FILM_SCHEMA))
     replace_table(stored, target)
     return read_stored(spark, target)
+
+
+def quarantine_requests(spark: SparkSession, requests: DataFrame, scorable_path: str,
+                        quarantine_path: str) -> DataFrame:
+    """Split requests into a scorable table and a quarantine table with reasons.
+
+    Both tables are written from one triage pass (cached for the two writes);
+    each distinct request lands in exactly one of them. Returns the quarantine.
+    """
+    from filmlytics.operators.requests import triage_requests
+    from filmlytics.schema import REQUEST_FIELDS
+    from pyspark.sql import functions as F
+
+    triaged = triage_requests(requests).persist()
+    try:
+        replace_table(triaged.where(F.col("status") == "scored").select(
+            "request_id", "received_at", "channel", "model_name", *REQUEST_FIELDS), scorable_path)
+        replace_table(triaged.where(F.col("status") != "scored").select(
+            "request_id", "received_at", "reason", "body"), quarantine_path)
+    finally:
+        triaged.unpersist()
+    return read_stored(spark, quarantine_path)
