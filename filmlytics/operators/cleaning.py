@@ -53,6 +53,12 @@ def parsed_film_columns(prefix: str = "") -> dict:
     }
 
 
+def parse_request_fields(requests: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse the 14 text fields of prediction requests by the film cleaning rules."""
+    exprs = parsed_film_columns()
+    return requests.select(*keep, *[exprs[n].alias(n) for n in CLEAN_FILM_FIELDS if n != "user_rating"])
+
+
 def parse_films(raw: DataFrame) -> DataFrame:
     """Parse every field of raw film records; one output row per input row."""
     raw = conform_schema(raw, RAW_FILM_SCHEMA)
@@ -70,9 +76,9 @@ def clean_films(raw: DataFrame) -> DataFrame:
     return parse_films(raw).dropDuplicates()
 
 
-def number_rows(df: DataFrame, order_by: str, id_col: str = "id",
-                partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n without gaps in ascending ``order_by`` (unique, non-NULL).
+def number_rows(df: DataFrame, order_by: str | list[str], id_col: str = "id",
+                partitions: int | None = None, drop_order: bool = True) -> DataFrame:
+    """Number rows 1..n without gaps in ascending ``order_by`` (a unique key).
 
     Distributed: rows are range-partitioned and sorted by the key and written
     once to the checkpoint folder, so partition contents are fixed even if an
@@ -82,9 +88,10 @@ def number_rows(df: DataFrame, order_by: str, id_col: str = "id",
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(partitions, F.col(order_by))
-              .sortWithinPartitions(order_by)
+    staged = (df.repartitionByRange(partitions, *[F.col(c) for c in order])
+              .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("bigint"), 33))
@@ -93,7 +100,7 @@ def number_rows(df: DataFrame, order_by: str, id_col: str = "id",
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     numbered = staged.join(F.broadcast(offsets), "_pid")
-    cols = [c for c in df.columns if c != order_by]
+    cols = [c for c in df.columns if not (drop_order and c in order)]
     return numbered.select((F.col("_off") + F.col("_pos") + 1).alias(id_col), *cols)
 
 

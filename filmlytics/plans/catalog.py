@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlytics.operators import cleaning, evaluation, reports, requests, text, trials
+from pyspark.sql import functions as F
+
+from filmlytics.ml import features
+from filmlytics.operators import cleaning, evaluation, reports, requests, splits, text, trials
 from filmlytics.plans import jobs
 from filmlytics.session import apply_defaults, dataset_folder
 from filmlytics.sources.store import path_exists, path_fingerprint
@@ -219,3 +222,54 @@ def best_trials(spark, folder):
 def phase_two_bounds(spark, folder):
     apply_defaults(spark)
     return trials.phase_two_bounds(read_table(spark, folder, "tuning_trials"))
+
+
+# --- model features -----------------------------------------------------------
+
+def _training(spark, folder):
+    apply_defaults(spark)
+    return cleaning.training_rows(read_film_records(spark, folder))
+
+
+def feature_statistics(spark, folder):
+    state = features.FeatureState.fit(_training(spark, folder))
+    return state.statistics_row(spark)
+
+
+def approx_feature_statistics(spark, folder):
+    state = features.FeatureState.fit(_training(spark, folder), approximate=True)
+    return state.statistics_row(spark)
+
+
+def genre_vocabulary(spark, folder):
+    return features.genre_vocabulary(_training(spark, folder))
+
+
+def people_frequency(spark, folder):
+    return features.people_counts(_training(spark, folder))
+
+
+def film_feature_table(spark, folder):
+    rows = _training(spark, folder)
+    return features.feature_table(features.FeatureState.fit(rows), rows)
+
+
+def training_matrix(spark, folder):
+    rows = _training(spark, folder)
+    return features.feature_matrix_rows(features.FeatureState.fit(rows), rows)
+
+
+def holdout_split(spark, folder):
+    return splits.holdout_split(_training(spark, folder))
+
+
+def kfold_assign(spark, folder):
+    rows = _training(spark, folder)
+    fitting = splits.holdout_split(rows).where(~F.col("in_test"))
+    return splits.kfold_assign(fitting)
+
+
+def request_features(spark, folder):
+    state = features.FeatureState.fit(_training(spark, folder))
+    parsed = requests.parse_rating_requests(rating_requests(spark, folder)).where(~F.col("corrupt"))
+    return features.request_features(state, cleaning.parse_request_fields(parsed, ["request_id"]))
