@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from filmlytics.ml import features
+from filmlytics.ml import features, scoring, training, tuning
 from filmlytics.operators import cleaning, evaluation, reports, requests, splits, text, trials
 from filmlytics.plans import jobs
 from filmlytics.session import apply_defaults, dataset_folder
 from filmlytics.sources.store import path_exists, path_fingerprint
 from filmlytics.sources.tables import read_film_records, read_table, table_path
+from filmlytics.streaming import requests as streams
+
+# Tree counts of searches registered as queries are scaled by this factor: a
+# full-size search (90 trials, 5 folds, 800-2000 trees) takes days on one machine.
+SEARCH_TREE_SCALE = 0.01
 
 _stored: dict[tuple, str] = {}
 
@@ -273,3 +278,154 @@ def request_features(spark, folder):
     state = features.FeatureState.fit(_training(spark, folder))
     parsed = requests.parse_rating_requests(rating_requests(spark, folder)).where(~F.col("corrupt"))
     return features.request_features(state, cleaning.parse_request_fields(parsed, ["request_id"]))
+
+
+# --- rating models --------------------------------------------------------------
+
+def model_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the model ``name`` trained on ``folder``'s current export is stored."""
+    source = table_path(folder, "film_records")
+    version = "v%d_%d_%d" % path_fingerprint(spark, source)
+    return dataset_folder(spark, folder, "models", version, name)
+
+
+def train_random_forest(spark, folder):
+    """Fit and save the forest; return its hold-out predictions."""
+    return training.training_job(spark, _training(spark, folder), "random_forest",
+                                 model_path(spark, folder, "random_forest"))
+
+
+def train_boosted_trees(spark, folder):
+    """Fit and save the boosted model; return its hold-out predictions."""
+    return training.training_job(spark, _training(spark, folder), "boosted_trees",
+                                 model_path(spark, folder, "boosted_trees"))
+
+
+def _fold_setup(spark, folder):
+    rows = _training(spark, folder)
+    split, fitting, _ = training.split_sides(rows)
+    folds = splits.kfold_assign(fitting)
+    state = features.FeatureState.fit(fitting)
+    return rows, tuning.fold_matrix(state, fitting, folds)
+
+
+def cross_validate_params(spark, folder):
+    """Five-fold cross-validation of the boosted model's default parameters."""
+    _, matrix = _fold_setup(spark, folder)
+    try:
+        rows = tuning.cross_validate(matrix)
+    finally:
+        matrix.unpersist()
+    return spark.createDataFrame(rows, "fold int, rmse double, running_mean double")
+
+
+def broad_param_search(spark, folder):
+    """Phase one of tuning over the broad space (tree counts scaled to the search budget)."""
+    _, matrix = _fold_setup(spark, folder)
+    try:
+        result = tuning.search(matrix, tuning.phase_one_space(SEARCH_TREE_SCALE),
+                               tuning.PHASE_ONE_TRIALS)
+    finally:
+        matrix.unpersist()
+    return tuning.trials_frame(spark, result)
+
+
+def tune_boosted_trees(spark, folder):
+    """Two-phase search, refit of the chosen parameters on all training films, save."""
+    rows, matrix = _fold_setup(spark, folder)
+    try:
+        table = tuning.two_phase_tune(spark, matrix, rows, model_path(spark, folder, "tuned_boosting"),
+                                      tree_scale=SEARCH_TREE_SCALE)
+    finally:
+        matrix.unpersist()
+    return table
+
+
+def saved_models(spark, folder) -> dict[str, str]:
+    """Paths of the three saved models, running a training job for any that is missing."""
+    paths = {name: model_path(spark, folder, name) for name in training.MODEL_NAMES}
+    jobs_for = {"random_forest": train_random_forest, "boosted_trees": train_boosted_trees,
+                "tuned_boosting": tune_boosted_trees}
+    for name, path in paths.items():
+        if not training.model_exists(spark, path):
+            jobs_for[name](spark, folder).count()
+    return paths
+
+
+def evaluate_models(spark, folder):
+    paths = saved_models(spark, folder)
+    return training.evaluate_saved_models(spark, _training(spark, folder), paths)
+
+
+def feature_importance(spark, folder):
+    return training.top_importances(spark, saved_models(spark, folder))
+
+
+def save_load_model(spark, folder):
+    """Save the forest to a fresh folder, reload it and compare hold-out predictions."""
+    from filmlytics.ml.models import RatingModel
+    from filmlytics.session import fresh_folder
+    paths = saved_models(spark, folder)
+    model = RatingModel.load(spark, paths["random_forest"])
+    _, _, holdout = training.split_sides(_training(spark, folder))
+    return training.save_load_check(spark, model, holdout, fresh_folder(spark, "save_load"))
+
+
+def _loaded_models(spark, folder):
+    from filmlytics.ml.models import RatingModel
+    return {name: RatingModel.load(spark, path) for name, path in saved_models(spark, folder).items()}
+
+
+def score_rating_requests(spark, folder):
+    """Score every request with the model it names; quarantine the others."""
+    return jobs.score_requests_job(
+        spark, rating_requests(spark, folder), _loaded_models(spark, folder),
+        dataset_folder(spark, folder, "scoring", "scores"),
+        dataset_folder(spark, folder, "scoring", "quarantine"))
+
+
+def request_prediction_mix(spark, folder):
+    return scoring.prediction_mix(score_rating_requests(spark, folder))
+
+
+# --- streaming jobs -------------------------------------------------------------
+
+def _stream_paths(spark, folder, job):
+    base = dataset_folder(spark, folder, "streams", job)
+    return base + "/sink", base + "/checkpoint"
+
+
+def stream_dedupe_requests(spark, folder):
+    apply_defaults(spark)
+    sink, checkpoint = _stream_paths(spark, folder, "landing")
+    stream = streams.read_request_stream(spark, table_path(folder, "rating_requests"))
+    streams.run_to_end(streams.land_requests(stream, sink, checkpoint))
+    return spark.read.parquet(sink)
+
+
+def stream_request_counts(spark, folder):
+    apply_defaults(spark)
+    sink, checkpoint = _stream_paths(spark, folder, "hourly_counts")
+    stream = streams.read_request_stream(spark, table_path(folder, "rating_requests"))
+    streams.run_to_end(streams.request_counts_stream(stream, sink, checkpoint))
+    return streams.final_request_counts(spark, sink, rating_requests(spark, folder))
+
+
+def stream_requests_by_sent_hour(spark, folder):
+    apply_defaults(spark)
+    sink, checkpoint = _stream_paths(spark, folder, "sent_hour")
+    stream = streams.read_request_stream(spark, table_path(folder, "rating_requests"))
+    streams.run_to_end(streams.requests_by_sent_hour_stream(stream, sink, checkpoint))
+    return streams.final_requests_by_sent_hour(spark, sink, rating_requests(spark, folder))
+
+
+def stream_score_requests(spark, folder):
+    apply_defaults(spark)
+    base = dataset_folder(spark, folder, "streams", "scoring")
+    models = _loaded_models(spark, folder)
+    stream = streams.read_request_stream(spark, table_path(folder, "rating_requests"))
+    streams.run_to_end(streams.score_stream(stream, models, base + "/scores", base + "/quarantine",
+                                            base + "/checkpoint"))
+    return streams.read_batches(spark, base + "/scores", ", ".join(
+        ["request_id bigint", "model_name string", "status string", "prediction double",
+         "verdict string", "delta double"]))

@@ -40,3 +40,20 @@ def quarantine_requests(spark: SparkSession, requests: DataFrame, scorable_path:
     finally:
         triaged.unpersist()
     return read_stored(spark, quarantine_path)
+
+
+def score_requests_job(spark: SparkSession, requests: DataFrame, models: dict, scores_path: str,
+                       quarantine_path: str) -> DataFrame:
+    """Batch scoring: one row per distinct request; quarantined requests written apart."""
+    from filmlytics.ml.scoring import score_triaged
+    from filmlytics.operators.requests import triage_requests
+    from pyspark.sql import functions as F
+
+    triaged = triage_requests(requests).persist()
+    try:
+        replace_table(score_triaged(triaged, models), scores_path)
+        replace_table(triaged.where(F.col("status") != "scored").select(
+            "request_id", "received_at", "reason", "body"), quarantine_path)
+    finally:
+        triaged.unpersist()
+    return read_stored(spark, scores_path)
