@@ -92,11 +92,13 @@ def request_counts_stream(stream: DataFrame, sink: str, checkpoint: str, trigger
 
 
 def _delay_seconds():
-    return F.col("received_at").cast("double") - F.col("sent_at").cast("double")
+    """Arrival minus send time in seconds, exact to the microsecond."""
+    return (F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6
 
 
 def _counted_by_sent_hour(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("sent_at").isNotNull() & (_delay_seconds() <= MAX_SEND_DELAY_SECONDS))
+    delay_micros = F.unix_micros("received_at") - F.unix_micros("sent_at")
+    return rows.where(F.col("sent_at").isNotNull() & (delay_micros <= MAX_SEND_DELAY_SECONDS * 1_000_000))
 
 
 def _sent_hour_counts(rows: DataFrame) -> DataFrame:
@@ -186,3 +188,34 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch_id")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the drained results, over ``rating_requests``.
+# ---------------------------------------------------------------------------
+
+_DISTINCT_CTE = """WITH d AS (
+  SELECT * FROM rating_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+)
+"""
+
+STREAM_DEDUPE_REQUESTS_SQL = _DISTINCT_CTE + \
+    "SELECT request_id, received_at, sent_at, channel, model_name, body FROM d"
+
+STREAM_REQUEST_COUNTS_SQL = _DISTINCT_CTE + f""", c AS (
+  SELECT *, NOT coalesce(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END)
+                         = 'OBJECT', false) AS is_corrupt
+  FROM d
+)
+SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS window_start, channel, count(*) AS requests,
+  count(*) FILTER (WHERE is_corrupt) AS corrupt,
+  count(*) FILTER (WHERE sent_at IS NOT NULL
+                   AND sent_at < received_at - INTERVAL {LATE_SENDER_MINUTES} MINUTE) AS late
+FROM c GROUP BY ALL"""
+
+STREAM_REQUESTS_BY_SENT_HOUR_SQL = _DISTINCT_CTE + f"""SELECT time_bucket(INTERVAL 1 HOUR, sent_at) AS window_start,
+  model_name, count(*) AS requests,
+  avg((epoch_us(received_at) - epoch_us(sent_at)) / 1e6) AS mean_delay_seconds
+FROM d
+WHERE sent_at IS NOT NULL AND epoch_us(received_at) - epoch_us(sent_at) <= CAST({MAX_SEND_DELAY_SECONDS} AS BIGINT) * 1000000
+GROUP BY ALL"""
