@@ -10,7 +10,7 @@ catalogue and stay a DataFrame, stored as Parquet beside the model.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import reduce
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -154,7 +154,7 @@ class FeatureState:
     # -- persistence -----------------------------------------------------------
 
     def save(self, spark: SparkSession, path: str) -> None:
-        scalars = {k: v for k, v in asdict(self).items() if k != "people"}
+        scalars = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "people"}
         spark.createDataFrame([(json.dumps(scalars),)], "state string") \
             .coalesce(1).write.mode("overwrite").text(f"{path}/state")
         self.people.write.mode("overwrite").parquet(f"{path}/people")

@@ -74,7 +74,12 @@ def overview_keywords(films: DataFrame, stop_terms: list[str]) -> DataFrame:
 
 def top_overview_keywords(films: DataFrame, stop_terms: list[str], k: int = 20) -> DataFrame:
     """The ``k`` most frequent keywords, counted by occurrence."""
-    words = overview_keywords(films, stop_terms).select(F.explode("keywords").alias("keyword"))
+    return top_keywords_from(overview_keywords(films, stop_terms), k)
+
+
+def top_keywords_from(keywords: DataFrame, k: int = 20) -> DataFrame:
+    """Top ``k`` keywords of an (id, keywords) frame, ties by keyword."""
+    words = keywords.select(F.explode("keywords").alias("keyword"))
     counts = words.groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences"))
     top = _ranked(counts, [F.desc("occurrences"), F.asc("keyword")], k)
     return top.select(F.col("rank").cast("int"), "keyword", "occurrences")

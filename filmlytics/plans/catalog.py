@@ -429,3 +429,48 @@ def stream_score_requests(spark, folder):
     return streams.read_batches(spark, base + "/scores", ", ".join(
         ["request_id bigint", "model_name string", "status string", "prediction double",
          "verdict string", "delta double"]))
+
+
+# --- whole jobs -------------------------------------------------------------------
+
+def eda_report(spark, folder):
+    """Reload the stored film table and write every catalogue report; one row per report."""
+    from filmlytics.session import fresh_folder
+    return jobs.eda_report(spark, film_table(spark, folder), stop_terms(spark, folder),
+                           fresh_folder(spark, "eda_report"))
+
+
+def refresh_models(spark, folder):
+    """Retrain forest, boosting and the tuned model concurrently, evaluate, publish.
+
+    Models go to a new version folder; once all three are evaluated, the
+    version is published as the current one. Returns the evaluation with paths.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from filmlytics.session import fresh_folder
+    rows = _training(spark, folder)
+    version = fresh_folder(spark, "model_versions")
+    paths = {name: f"{version}/{name}" for name in training.MODEL_NAMES}
+
+    def tuned():
+        _, matrix = _fold_setup(spark, folder)
+        try:
+            return tuning.two_phase_tune(spark, matrix, rows, paths["tuned_boosting"],
+                                         tree_scale=SEARCH_TREE_SCALE)
+        finally:
+            matrix.unpersist()
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        running = [pool.submit(lambda: training.training_job(
+                       spark, rows, "random_forest", paths["random_forest"]).count()),
+                   pool.submit(lambda: training.training_job(
+                       spark, rows, "boosted_trees", paths["boosted_trees"]).count()),
+                   pool.submit(tuned)]
+        for job in running:
+            job.result()
+    evaluation_table = training.evaluate_saved_models(spark, rows, paths)
+    current = dataset_folder(spark, folder, "models", "current")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(current)
+    path_col = F.create_map(*[x for n, p in paths.items() for x in (F.lit(n), F.lit(p))])
+    return evaluation_table.withColumn("path", path_col[F.col("model_name")])
