@@ -62,16 +62,22 @@ class FeatureState:
         ``rows`` holds parsed film fields (``training_rows`` or a subset). The four
         quantiles come from one pass over an unpivoted (column, value) frame.
         """
-        stats = feature_quantiles(rows, approximate)
-        vocab = [r[0] for r in genre_counts(rows).orderBy("genre").select("genre")
-                 .limit(MAX_VOCABULARY + 1).collect()]
-        if len(vocab) > MAX_VOCABULARY:
-            raise ValueError(f"more than {MAX_VOCABULARY} genre strings")
-        people = people_counts(rows).persist()
-        return cls(training_films=rows.count(), year_median=stats.get("released_year"),
-                   meta_score_median=stats.get("meta_score"), runtime_median=stats.get("runtime"),
-                   votes_p75=stats.get("no_of_votes"), as_of_year=as_of_year, vocabulary=vocab,
-                   people=people, people_rows=people.count())
+        # The rows feed five passes (count, quantiles, vocabulary, name counts);
+        # keep the parsed training rows in memory for the duration of the fit.
+        rows = rows.persist()
+        try:
+            stats = feature_quantiles(rows, approximate)
+            vocab = [r[0] for r in genre_counts(rows).orderBy("genre").select("genre")
+                     .limit(MAX_VOCABULARY + 1).collect()]
+            if len(vocab) > MAX_VOCABULARY:
+                raise ValueError(f"more than {MAX_VOCABULARY} genre strings")
+            people = people_counts(rows).persist()
+            return cls(training_films=rows.count(), year_median=stats.get("released_year"),
+                       meta_score_median=stats.get("meta_score"), runtime_median=stats.get("runtime"),
+                       votes_p75=stats.get("no_of_votes"), as_of_year=as_of_year, vocabulary=vocab,
+                       people=people, people_rows=people.count())
+        finally:
+            rows.unpersist()
 
     # -- applying --------------------------------------------------------------
 
