@@ -363,3 +363,10 @@ REQUEST_FEATURES_SQL = _request_features_sql()
 def request_features(state: FeatureState, parsed_requests: DataFrame) -> DataFrame:
     """Features of parsed, non-corrupt requests from the fitted training state only."""
     return state.transform(parsed_requests, "request_id").select(*REQUEST_FEATURE_COLUMNS)
+
+
+def align_features(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Exactly ``columns`` in order: absent ones added as 0.0, unknown ones dropped."""
+    present = set(df.columns)
+    return df.select(*(keep or []), *[
+        (F.col(c).cast("double") if c in present else F.lit(0.0)).alias(c) for c in columns])

@@ -17,12 +17,18 @@ from filmlytics.schema import CLEAN_FILM_FIELDS, RAW_FILM_FIELDS, RAW_FILM_SCHEM
 CERTIFICATE_DEFAULT = "Unknown"
 
 
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Strip outer white space from column names (``' Gross '`` becomes ``'Gross'``)."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select exactly the fields of ``schema`` in its order.
 
-    Absent columns are added as typed NULLs, extra columns are dropped, and
-    present ones are cast to the declared type.
+    Column names are stripped first. Absent columns are added as typed NULLs,
+    extra columns are dropped, and present ones are cast to the declared type.
     """
+    df = trim_headers(df)
     present = set(df.columns)
     return df.select(*[
         (df[f.name].cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)

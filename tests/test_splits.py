@@ -56,3 +56,17 @@ def test_approximate_statistics_within_rank_tolerance(spark):
     for got, q in [(state.year_median, 0.5), (state.votes_p75, 0.75)]:
         i = values.index(got)
         assert abs(i - q * (m - 1)) <= 0.01 * m
+
+
+def test_trim_headers_and_align(spark):
+    from filmlytics.ml.features import align_features
+    from filmlytics.operators.cleaning import conform_schema
+    from filmlytics.schema import RAW_FILM_SCHEMA
+    df = spark.createDataFrame([(1, " 7.5 ", "x")], "` row_id ` bigint, `user_rating ` string, extra string")
+    out = conform_schema(df, RAW_FILM_SCHEMA)
+    assert out.columns == [f.name for f in RAW_FILM_SCHEMA.fields]
+    row = out.first()
+    assert row["row_id"] == 1 and row["user_rating"] == " 7.5 " and row["gross"] is None
+    aligned = align_features(spark.createDataFrame([(1, 2.0, 3.0)], "k int, b double, z double"),
+                             ["a", "b"], keep=["k"]).first()
+    assert (aligned["k"], aligned["a"], aligned["b"]) == (1, 0.0, 2.0)
