@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from filmlytics.functions import keyword_tokens, main_genre, word_count
 from filmlytics.operators.cleaning import FILMS_CTE
 from filmlytics.operators.reports import _ranked, has_usable_overview
+from filmlytics.session import checkpoint_root
 
 MIN_OVERVIEW_LENGTH = 10
 HISTOGRAM_BINS = 50
@@ -164,6 +165,7 @@ def genre_term_weights(films: DataFrame, stop_terms: list[str], genres: int = 5,
     likelihood-ratio score reaches ``threshold`` are added as bigram terms.
     The ``max_terms`` most frequent terms are kept; weight = count / top count.
     """
+    checkpoint_root(films.sparkSession)
     stops = F.array(*[F.lit(t) for t in sorted(set(stop_terms))]) if stop_terms else \
         F.array().cast("array<string>")
     raw = F.regexp_extract_all(F.lower("overview"), F.lit(CLOUD_TOKEN_PATTERN), 0)
@@ -172,8 +174,20 @@ def genre_term_weights(films: DataFrame, stop_terms: list[str], genres: int = 5,
                     & ~F.array_contains(stops, t))
     docs = _in_top_genres(films, genres).select("main_genre", kept.alias("toks"))
 
-    unigrams = (docs.select("main_genre", F.explode("toks").alias("term"))
-                .groupBy("main_genre", "term").agg(F.count(F.lit(1)).alias("c")))
+    # One tokenisation: each synopsis yields its unigrams and adjacent pairs,
+    # counted per genre in one aggregate. The counts are far smaller than the
+    # text and feed several steps below, so they are checkpointed once.
+    n_pairs = F.greatest(F.size("toks") - 1, F.lit(0))
+    pairs = F.transform(F.arrays_zip(F.slice("toks", 1, n_pairs), F.slice("toks", 2, n_pairs)),
+                        lambda p: F.concat_ws(" ", p["0"], p["1"]))
+    items = F.concat(F.transform("toks", lambda t: F.struct(t.alias("term"), F.lit(False).alias("bi"))),
+                     F.transform(pairs, lambda t: F.struct(t.alias("term"), F.lit(True).alias("bi"))))
+    counts = (docs.select("main_genre", F.explode(items).alias("i"))
+              .groupBy("main_genre", F.col("i.term").alias("term"), F.col("i.bi").alias("bi"))
+              .agg(F.count(F.lit(1)).alias("c"))
+              .checkpoint(eager=True))
+
+    unigrams = counts.where(~F.col("bi")).select("main_genre", "term", "c")
     totals = unigrams.groupBy("main_genre").agg(F.sum("c").alias("n_tokens"))
 
     # Fold plurals onto singulars that occur in the same genre.
@@ -186,16 +200,13 @@ def genre_term_weights(films: DataFrame, stop_terms: list[str], genres: int = 5,
               .select("main_genre", F.coalesce("folded_to", "term").alias("term"), "c")
               .groupBy("main_genre", "term").agg(F.sum("c").alias("occurrences")))
 
-    pairs = docs.select("main_genre", F.explode(F.arrays_zip(
-        F.slice("toks", 1, F.greatest(F.size("toks") - 1, F.lit(0))),
-        F.slice("toks", 2, F.greatest(F.size("toks") - 1, F.lit(0))))).alias("p"))
-    bigrams = (pairs.select("main_genre", F.col("p.0").alias("w1"), F.col("p.1").alias("w2"))
-               .where(F.col("w1").isNotNull() & F.col("w2").isNotNull())
-               .groupBy("main_genre", "w1", "w2").agg(F.count(F.lit(1)).alias("c12")))
+    bigrams = (counts.where(F.col("bi"))
+               .select("main_genre", F.split("term", " ").alias("w"), F.col("c").alias("c12"))
+               .select("main_genre", F.col("w")[0].alias("w1"), F.col("w")[1].alias("w2"), "c12"))
     u1 = unigrams.select("main_genre", F.col("term").alias("w1"), F.col("c").alias("c1"))
     u2 = unigrams.select("main_genre", F.col("term").alias("w2"), F.col("c").alias("c2"))
     scored = (bigrams.join(u1, ["main_genre", "w1"]).join(u2, ["main_genre", "w2"])
-              .join(totals, "main_genre")
+              .join(F.broadcast(totals), "main_genre")
               .withColumn("score", _collocation_score(
                   F.col("c12").cast("double"), F.col("c1").cast("double"),
                   F.col("c2").cast("double"), F.col("n_tokens").cast("double")))
