@@ -346,9 +346,13 @@ def saved_models(spark, folder) -> dict[str, str]:
     paths = {name: model_path(spark, folder, name) for name in training.MODEL_NAMES}
     jobs_for = {"random_forest": train_random_forest, "boosted_trees": train_boosted_trees,
                 "tuned_boosting": tune_boosted_trees}
-    for name, path in paths.items():
-        if not training.model_exists(spark, path):
-            jobs_for[name](spark, folder).count()
+    missing = [name for name, path in paths.items() if not training.model_exists(spark, path)]
+    if missing:
+        from concurrent.futures import ThreadPoolExecutor
+        # Independent trainings share the cluster: run them side by side.
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            for job in [pool.submit(lambda n=n: jobs_for[n](spark, folder).count()) for n in missing]:
+                job.result()
     return paths
 
 
