@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field, fields
-from functools import reduce
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -222,9 +221,6 @@ def people_counts(rows: DataFrame) -> DataFrame:
     return long.groupBy("role", "name").agg(F.count(F.lit(1)).alias("films"))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
 
 FEATURE_TABLE_COLUMNS = [
     "row_id", "user_rating", "released_year", "movie_age", "is_recent", "is_classic", "no_of_votes",
