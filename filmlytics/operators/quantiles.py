@@ -4,8 +4,9 @@ Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 hash map and merges the maps of a group in a single task; a group holding a
 third of a 100 TB table would not fit. ``exact_quantiles`` instead sorts the
 values once with a range-partitioned exchange (which splits a hot group over
-many tasks), counts each group's rows per partition, turns those small counts
-into rank offsets and fetches only the rows at the wanted ranks. Memory per
+many tasks), writes the sorted values once with their positions to the
+checkpoint folder, counts each group's rows per partition, turns those small
+counts into rank offsets and fetches only the rows at the wanted ranks. Memory per
 task stays bounded whatever the skew; results equal linear interpolation
 between order statistics at 0-based position ``q * (n - 1)``.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlytics.session import checkpoint_root
+
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
                     partitions: int | None = None, few_groups: bool = False) -> DataFrame:
@@ -30,11 +33,16 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     order = [*keys, "_v"]
+    # Positions depend on which partition a row lands in, so the sorted,
+    # numbered values are written once to the checkpoint folder: both branches
+    # below read the same positions, also after an executor is lost.
+    checkpoint_root(spark)
     staged = (data.repartitionByRange(partitions, *[F.col(k) for k in order])
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
+                          - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+              .checkpoint(eager=True))
 
     # One row per (partition, group): its row count and first position.
     blocks = staged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"),
