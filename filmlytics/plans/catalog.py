@@ -16,7 +16,7 @@ from filmlytics.ml import features, scoring, training, tuning
 from filmlytics.operators import cleaning, evaluation, reports, requests, splits, text, trials
 from filmlytics.plans import jobs
 from filmlytics.session import apply_defaults, dataset_folder
-from filmlytics.sources.store import path_exists, path_fingerprint
+from filmlytics.sources.store import path_exists, path_fingerprint, replace_table
 from filmlytics.sources.tables import read_film_records, read_table, table_path
 from filmlytics.streaming import requests as streams
 
@@ -231,9 +231,23 @@ def phase_two_bounds(spark, folder):
 
 # --- model features -----------------------------------------------------------
 
+_training_tables: dict[tuple, str] = {}
+
+
 def _training(spark, folder):
+    """The training films of ``folder``'s current export, stored once per export version.
+
+    Feature, split and model queries all start from the same training rows; they
+    are derived from the raw export once and read back from Parquet afterwards.
+    """
     apply_defaults(spark)
-    return cleaning.training_rows(read_film_records(spark, folder))
+    source = table_path(folder, "film_records")
+    key = (source, path_fingerprint(spark, source))
+    target = dataset_folder(spark, folder, "training_rows", "v%d_%d_%d" % key[1])
+    if _training_tables.get(key) != target or not path_exists(spark, target + "/_SUCCESS"):
+        replace_table(cleaning.training_rows(read_film_records(spark, folder)), target)
+        _training_tables[key] = target
+    return spark.read.parquet(target)
 
 
 def feature_statistics(spark, folder):

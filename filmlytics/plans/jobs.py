@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlytics.operators.cleaning import conform_schema, stored_films
@@ -59,6 +61,10 @@ def score_requests_job(spark: SparkSession, requests: DataFrame, models: dict, s
     return read_stored(spark, scores_path)
 
 
+# Reports of the analysis job written at the same time.
+REPORT_CONCURRENCY = 4
+
+
 def eda_report(spark: SparkSession, films: DataFrame, stop_terms: list[str], out: str) -> DataFrame:
     """The analysis job: every catalogue report over one reload of the stored film table.
 
@@ -93,11 +99,16 @@ def eda_report(spark: SparkSession, films: DataFrame, stop_terms: list[str], out
             outputs["top_overview_keywords"] = text.top_keywords_from(keywords)
             outputs["keywords_by_genre"] = text.keywords_by_genre(films, stop_terms)
             outputs["genre_term_weights"] = text.genre_term_weights(films, stop_terms)
-            summary = []
-            for name, df in outputs.items():
+            # The reports are independent jobs over the cached table; running
+            # several at once keeps the cluster busy while small ones finish.
+            def write(item):
+                name, df = item
                 path = f"{out}/{name}"
                 replace_table(df, path)
-                summary.append((name, read_stored(spark, path).count(), path))
+                return name, read_stored(spark, path).count(), path
+
+            with ThreadPoolExecutor(max_workers=REPORT_CONCURRENCY) as pool:
+                summary = list(pool.map(write, outputs.items()))
         finally:
             keywords.unpersist()
     finally:
