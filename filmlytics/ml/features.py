@@ -28,8 +28,9 @@ SHORT_MOVIE_MINUTES = 90
 HIGH_VOTES_QUANTILE = 0.75
 # Name-count tables up to this many rows are broadcast to the lookup joins.
 BROADCAST_PEOPLE_ROWS = 1_000_000
-# A vocabulary beyond this many genre strings is refused (it is model state).
-MAX_VOCABULARY = 200_000
+# A vocabulary beyond this many genre strings is refused: it is model state,
+# kept as a literal lookup in the feature expression and one indicator each.
+MAX_VOCABULARY = 50_000
 
 FEATURES_BEFORE_GENRES = [
     "released_year", "runtime", "meta_score", "no_of_votes", "gross", "movie_age", "is_recent",
