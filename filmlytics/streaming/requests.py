@@ -31,8 +31,25 @@ MAX_SEND_DELAY_SECONDS = 2 * 3600
 CLOCK_SKEW_ALLOWANCE = "5 minutes"
 
 
-def read_request_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch: bounds a batch when a backlog of landed files is read.
+FILES_PER_TRIGGER = 1000
+# De-duplication and window state lives in RocksDB (on local disk, with changes
+# checkpointed), so state larger than executor memory does not fail a job.
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, STATE_STORE_PROVIDER)
+
+
+def read_request_stream(spark: SparkSession, path: str,
+                        files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of raw requests from Parquet files under ``path`` (or one file)."""
+    use_rocksdb_state(spark)
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
