@@ -9,7 +9,6 @@ source version into the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from filmlytics.ml import features, scoring, training, tuning
@@ -24,18 +23,14 @@ from filmlytics.streaming import requests as streams
 # full-size search (90 trials, 5 folds, 800-2000 trees) takes days on one machine.
 SEARCH_TREE_SCALE = 0.01
 
-_stored: dict[tuple, str] = {}
-
-
 def film_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored film table for ``folder``, running the load job when the export changed."""
     apply_defaults(spark)
     source = table_path(folder, "film_records")
     key = (source, path_fingerprint(spark, source))
     target = dataset_folder(spark, folder, "films", "v%d_%d_%d" % key[1])
-    if _stored.get(key) != target or not path_exists(spark, target + "/_SUCCESS"):
+    if not path_exists(spark, target + "/_SUCCESS"):
         jobs.ingest_films(spark, read_film_records(spark, folder), target)
-        _stored[key] = target
     return spark.read.parquet(target)
 
 
@@ -231,9 +226,6 @@ def phase_two_bounds(spark, folder):
 
 # --- model features -----------------------------------------------------------
 
-_training_tables: dict[tuple, str] = {}
-
-
 def _training(spark, folder):
     """The training films of ``folder``'s current export, stored once per export version.
 
@@ -244,9 +236,8 @@ def _training(spark, folder):
     source = table_path(folder, "film_records")
     key = (source, path_fingerprint(spark, source))
     target = dataset_folder(spark, folder, "training_rows", "v%d_%d_%d" % key[1])
-    if _training_tables.get(key) != target or not path_exists(spark, target + "/_SUCCESS"):
+    if not path_exists(spark, target + "/_SUCCESS"):
         replace_table(cleaning.training_rows(read_film_records(spark, folder)), target)
-        _training_tables[key] = target
     return spark.read.parquet(target)
 
 
