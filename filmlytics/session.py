@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "filmlytics",
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -61,6 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Layout of stored derived tables, models and stream state; a new layout name
+# starts a fresh tree instead of reading outputs written by older code.
+STORE_LAYOUT = "store-v2"
+
+
 def dataset_folder(spark: SparkSession, source: str, *parts: str) -> str:
     """A stable folder under the checkpoint root for outputs derived from ``source``.
 
@@ -69,7 +75,7 @@ def dataset_folder(spark: SparkSession, source: str, *parts: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source).encode() if "://" not in source
                           else source.encode()).hexdigest()[:12]
-    return "/".join([checkpoint_root(spark), "data", digest, *parts])
+    return "/".join([checkpoint_root(spark), STORE_LAYOUT, digest, *parts])
 
 
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
