@@ -190,7 +190,12 @@ def feature_quantiles(rows: DataFrame, approximate: bool = False) -> dict[str, f
     long = rows.select(F.explode(cells).alias("c")).select("c.*")
     probs = {"p50": 0.5, "p75": HIGH_VOTES_QUANTILE}
     if approximate:
-        q = approx_quantiles(long, ["column"], "value", probs)
+        # Column by column, so each estimate can aim at its own column's size.
+        out = {}
+        for c, p in wanted.items():
+            row = approx_quantiles(rows, [], c, {"v": p}).first()
+            out[c] = None if row is None else row["v"]
+        return out
     else:
         q = exact_quantiles(long, ["column"], "value", probs, few_groups=True)
     got = {r["column"]: r for r in q.collect()}

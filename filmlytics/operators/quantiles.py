@@ -87,6 +87,12 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str
     fixed-size sketch per task rather than its values.
     """
     qs = list(probs.values())
+    if not keys:
+        # One group: with its size m known, aim the sketch at the order statistic
+        # nearest position q * (m - 1) (the sketch answers rank ceil(q * m)).
+        m = df.where(F.col(value).isNotNull()).count()
+        if m:
+            qs = [min(1.0, max(0.0, (q * (m - 1) + 0.5) / m)) for q in qs]
     sketch = F.percentile_approx(F.col(value).cast("double"), qs, accuracy)
     agg = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), sketch.alias("_q"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from filmlytics.ml.features import FeatureState
@@ -70,3 +72,13 @@ def test_trim_headers_and_align(spark):
     aligned = align_features(spark.createDataFrame([(1, 2.0, 3.0)], "k int, b double, z double"),
                              ["a", "b"], keep=["k"]).first()
     assert (aligned["k"], aligned["a"], aligned["b"]) == (1, 0.0, 2.0)
+
+
+@pytest.mark.parametrize("m", [37, 60, 101, 250])
+def test_single_group_sketch_hits_nearest_rank(spark, m):
+    from filmlytics.operators.quantiles import approx_quantiles
+    values = [float(v) for v in range(m)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for q in (0.25, 0.5, 0.7, 0.75):
+        got = approx_quantiles(df, [], "v", {"x": q}).first()["x"]
+        assert abs(values.index(got) - q * (m - 1)) <= max(0.5, 0.01 * m)
