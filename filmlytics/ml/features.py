@@ -182,22 +182,24 @@ class FeatureState:
 
 
 def feature_quantiles(rows: DataFrame, approximate: bool = False) -> dict[str, float | None]:
-    """Medians of year, critic score and runtime and the 75th percentile of votes."""
+    """Medians of year, critic score and runtime and the 75th percentile of votes.
+
+    Exact figures come from one pass over an unpivoted (column, value) frame;
+    estimates are taken column by column, each aimed at its own column's size.
+    """
     wanted = {"released_year": 0.5, "meta_score": 0.5, "runtime": 0.5,
               "no_of_votes": HIGH_VOTES_QUANTILE}
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-                      for c in wanted])
-    long = rows.select(F.explode(cells).alias("c")).select("c.*")
-    probs = {"p50": 0.5, "p75": HIGH_VOTES_QUANTILE}
     if approximate:
-        # Column by column, so each estimate can aim at its own column's size.
         out = {}
         for c, p in wanted.items():
             row = approx_quantiles(rows, [], c, {"v": p}).first()
             out[c] = None if row is None else row["v"]
         return out
-    else:
-        q = exact_quantiles(long, ["column"], "value", probs, few_groups=True)
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                      for c in wanted])
+    long = rows.select(F.explode(cells).alias("c")).select("c.*")
+    probs = {"p50": 0.5, "p75": HIGH_VOTES_QUANTILE}
+    q = exact_quantiles(long, ["column"], "value", probs, few_groups=True)
     got = {r["column"]: r for r in q.collect()}
     return {c: (got[c]["p75" if p == HIGH_VOTES_QUANTILE else "p50"] if c in got else None)
             for c, p in wanted.items()}
