@@ -8,6 +8,8 @@ source version into the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +25,25 @@ from filmlytics.streaming import requests as streams
 # full-size search (90 trials, 5 folds, 800-2000 trees) takes days on one machine.
 SEARCH_TREE_SCALE = 0.01
 
+_locks: dict[str, threading.Lock] = {}
+_locks_guard = threading.Lock()
+
+
+def _lock_for(path: str) -> threading.Lock:
+    """One lock per stored table, so jobs running side by side build it once."""
+    with _locks_guard:
+        return _locks.setdefault(path, threading.Lock())
+
+
 def film_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored film table for ``folder``, running the load job when the export changed."""
     apply_defaults(spark)
     source = table_path(folder, "film_records")
     key = (source, path_fingerprint(spark, source))
     target = dataset_folder(spark, folder, "films", "v%d_%d_%d" % key[1])
-    if not path_exists(spark, target + "/_SUCCESS"):
-        jobs.ingest_films(spark, read_film_records(spark, folder), target)
+    with _lock_for(target):
+        if not path_exists(spark, target + "/_SUCCESS"):
+            jobs.ingest_films(spark, read_film_records(spark, folder), target)
     return spark.read.parquet(target)
 
 
@@ -236,8 +249,9 @@ def _training(spark, folder):
     source = table_path(folder, "film_records")
     key = (source, path_fingerprint(spark, source))
     target = dataset_folder(spark, folder, "training_rows", "v%d_%d_%d" % key[1])
-    if not path_exists(spark, target + "/_SUCCESS"):
-        replace_table(cleaning.training_rows(read_film_records(spark, folder)), target)
+    with _lock_for(target):
+        if not path_exists(spark, target + "/_SUCCESS"):
+            replace_table(cleaning.training_rows(read_film_records(spark, folder)), target)
     return spark.read.parquet(target)
 
 
@@ -353,6 +367,7 @@ def saved_models(spark, folder) -> dict[str, str]:
                 "tuned_boosting": tune_boosted_trees}
     missing = [name for name, path in paths.items() if not training.model_exists(spark, path)]
     if missing:
+        _training(spark, folder)
         from concurrent.futures import ThreadPoolExecutor
         # Independent trainings share the cluster: run them side by side.
         with ThreadPoolExecutor(max_workers=len(missing)) as pool:
