@@ -17,7 +17,7 @@ from filmlytics.ml import features, scoring, training, tuning
 from filmlytics.operators import cleaning, evaluation, reports, requests, splits, text, trials
 from filmlytics.plans import jobs
 from filmlytics.session import apply_defaults, dataset_folder
-from filmlytics.sources.store import path_exists, path_fingerprint, replace_table
+from filmlytics.sources.store import path_fingerprint, publish_once
 from filmlytics.sources.tables import read_film_records, read_table, table_path
 from filmlytics.streaming import requests as streams
 
@@ -42,8 +42,7 @@ def film_table(spark: SparkSession, folder: str) -> DataFrame:
     key = (source, path_fingerprint(spark, source))
     target = dataset_folder(spark, folder, "films", "v%d_%d_%d" % key[1])
     with _lock_for(target):
-        if not path_exists(spark, target + "/_SUCCESS"):
-            jobs.ingest_films(spark, read_film_records(spark, folder), target)
+        publish_once(spark, lambda: cleaning.stored_films(read_film_records(spark, folder)), target)
     return spark.read.parquet(target)
 
 
@@ -250,8 +249,7 @@ def _training(spark, folder):
     key = (source, path_fingerprint(spark, source))
     target = dataset_folder(spark, folder, "training_rows", "v%d_%d_%d" % key[1])
     with _lock_for(target):
-        if not path_exists(spark, target + "/_SUCCESS"):
-            replace_table(cleaning.training_rows(read_film_records(spark, folder)), target)
+        publish_once(spark, lambda: cleaning.training_rows(read_film_records(spark, folder)), target)
     return spark.read.parquet(target)
 
 

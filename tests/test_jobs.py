@@ -49,3 +49,15 @@ def test_eda_report_writes_every_report(spark, small):
     top = spark.read.parquet(summary.set_index("report").loc["top_recommendations", "path"])
     assert top.count() == catalog.top_recommendations(spark, small).count()
     assert top.agg(F.min("rank")).first()[0] == 1
+
+
+def test_publish_once_keeps_first_complete_copy(spark):
+    import os
+    import tempfile
+
+    from filmlytics.sources.store import publish_once
+    target = os.path.join(tempfile.mkdtemp(prefix="publish-"), "table")
+    publish_once(spark, lambda: spark.range(5), target)
+    publish_once(spark, lambda: spark.range(50), target)
+    assert spark.read.parquet(target).count() == 5
+    assert not [p for p in os.listdir(os.path.dirname(target)) if "staging" in p]
