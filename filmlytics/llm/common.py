@@ -21,6 +21,8 @@ _STEP_SETTINGS = {
 }
 # Bytes of text that array steps treat at a time.
 BLOCK = 1 << 20
+# Bytes of text that are brought together with notes about them.
+GROUP = 4 << 20
 
 
 def read_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -56,9 +58,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def document_groups(docs: DataFrame) -> int:
-    """Into how many groups to deal documents so that one group fits a task's memory
-    many times over: it grows with the number of input splits, whose size is bounded."""
-    return 16 * max(1, docs.rdd.getNumPartitions()) + 1
+    """Into how many groups to deal documents, so that each holds about ``GROUP`` bytes of text."""
+    return int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP + 1
 
 
 def group_of(doc_id: str, groups: int) -> Column:

@@ -211,8 +211,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    groups = document_groups(docs)
-    buckets = 8 * groups
+    groups = buckets = document_groups(docs)
     notes = docs.select("doc_id", "text").mapInArrow(_find_stretches(buckets, groups), _PACKED)
     notes = stored(notes.groupBy("open", "_group").applyInArrow(_refine(groups, False), _PACKED), "stretches")
     numbered = docs.withColumn("_group", group_of("doc_id", groups))
