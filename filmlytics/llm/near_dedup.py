@@ -29,8 +29,8 @@ from filmlytics.llm.tokens import text_bytes
 SHINGLE, SIMILARITY = 5, 75
 # A pair at the limit shares no band with a chance of 5 in a million.
 BANDS, ROWS, BITS = 32, 4, 2
-# Pairs whose estimate is this low lie over five standard deviations below the limit.
-LEAST_ESTIMATE = 0.5
+# Pairs whose estimate is this low lie over four standard deviations below the limit.
+LEAST_ESTIMATE = 0.55
 
 _HASHES = BANDS * ROWS
 _PLANES = [f"plane_{i}" for i in range(BITS * _HASHES // 64)]
