@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlytics.functions import main_genre
+from filmlytics.operators.cleaning import number_rows
 from filmlytics.operators.quantiles import approx_quantiles, exact_quantiles
 from filmlytics.schema import PEOPLE_ROLES
 
@@ -213,13 +214,8 @@ def genre_counts(rows: DataFrame) -> DataFrame:
 
 def genre_vocabulary(rows: DataFrame) -> DataFrame:
     """(genre, slot, films): slots number the genre strings in code-point order."""
-    state_vocab = [r[0] for r in genre_counts(rows).orderBy("genre").select("genre")
-                   .limit(MAX_VOCABULARY + 1).collect()]
-    if len(state_vocab) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} genre strings")
-    spark = rows.sparkSession
-    slots = spark.createDataFrame(list(enumerate(state_vocab)), "slot int, genre string")
-    return genre_counts(rows).join(F.broadcast(slots), "genre").select("genre", "slot", "films")
+    numbered = number_rows(genre_counts(rows), "genre", "slot", drop_order=False)
+    return numbered.select("genre", (F.col("slot") - 1).cast("int").alias("slot"), "films")
 
 
 def people_counts(rows: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 hash map and merges the maps of a group in a single task; a group holding a
-third of a 100 TB table would not fit. ``exact_quantiles`` instead sorts the
-values once with a range-partitioned exchange (which splits a hot group over
-many tasks), writes the sorted values once with their positions to the
-checkpoint folder, counts each group's rows per partition, turns those small
-counts into rank offsets and fetches only the rows at the wanted ranks. Memory per
-task stays bounded whatever the skew; results equal linear interpolation
+third of a 100 TB table would not fit. ``exact_quantiles`` instead counts the
+rows of each (group, value) first, so that a value that very many rows share is
+one row, and sorts these counts with a range-partitioned exchange, which splits
+a group with many values over many tasks. Running sums of the counts give the
+rank of each value, and only the values at the wanted ranks are fetched. Memory
+per task stays bounded whatever the skew; results equal linear interpolation
 between order statistics at 0-based position ``q * (n - 1)``.
 """
 
@@ -31,40 +31,41 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     """
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    order = [*keys, "_v"]
-    # Positions depend on which partition a row lands in, so the sorted,
-    # numbered values are written once to the checkpoint folder: both branches
-    # below read the same positions, also after an executor is lost.
+    counted = (df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(value).cast("double").alias("_v"))
+               .where(F.col("_v").isNotNull()).groupBy(*[f"_k{i}" for i in range(len(keys))], "_v")
+               .agg(F.count(F.lit(1)).alias("_w")))
+    groups = [f"_k{i}" for i in range(len(keys))]
+    # Ranks depend on which partition a value lands in, so the sorted counts are
+    # written once to the checkpoint folder: both branches below read the same
+    # partitions, also after an executor is lost.
     checkpoint_root(spark)
-    staged = (data.repartitionByRange(partitions, *[F.col(k) for k in order])
-              .sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-              .checkpoint(eager=True))
+    staged = (counted.repartitionByRange(partitions, *groups, "_v")
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
 
-    # One row per (partition, group): its row count and first position.
-    blocks = staged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"),
-                                               F.min("_pos").alias("_p0"))
-    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    # One row per (partition, group): its row count and the rows before it.
+    group = Window.partitionBy(*groups) if keys else Window.partitionBy(F.lit(0))
     earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (blocks.withColumn("_off", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
-              .withColumn("n", F.sum("_c").over(group)))
+    blocks = (staged.groupBy("_pid", *groups).agg(F.sum("_w").alias("_c"))
+              .withColumn("_off", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+              .withColumn("n", F.sum("_c").over(group))
+              .select(F.col("_pid").alias("_p"), "_off", "n", *[F.col(g).alias(f"_b{g}") for g in groups]))
+    if few_groups or not keys:
+        blocks = F.broadcast(blocks)
+    same = F.col("_pid") == F.col("_p")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_b{g}"))
+    so_far = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (staged.withColumn("_end", F.sum("_w").over(so_far)).join(blocks, same)
+              .withColumn("_end", F.col("_off") + F.col("_end")))
 
     # Ranks needed per group: the two order statistics around each q * (n - 1).
     targets = []
     for q in probs.values():
         pos = F.lit(float(q)) * (F.col("n") - 1)
         targets += [F.floor(pos).cast("bigint"), F.ceil(pos).cast("bigint")]
-    ranks = F.array_distinct(F.array(*targets))
-    in_block = F.filter(ranks, lambda r: (r >= F.col("_off")) & (r < F.col("_off") + F.col("_c")))
-    needed = (blocks.select("_pid", "_off", "_p0", "n", *keys, F.explode(in_block).alias("_r"))
-              .select("_pid", (F.col("_p0") + F.col("_r") - F.col("_off")).alias("_pos"),
-                      "_r", "n", *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]))
-    if few_groups or not keys:
-        needed = F.broadcast(needed)
-    picked = staged.select("_pid", "_pos", "_v").join(needed, ["_pid", "_pos"])
+    here = F.filter(F.array_distinct(F.array(*targets)),
+                    lambda r: (r >= F.col("_end") - F.col("_w")) & (r < F.col("_end")))
+    picked = ranked.select(*groups, "n", "_v", F.explode(here).alias("_r"))
 
     aggs = []
     for name, q in probs.items():
@@ -72,9 +73,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         lo = F.max(F.when(F.col("_r") == F.floor(pos), F.col("_v")))
         hi = F.max(F.when(F.col("_r") == F.ceil(pos), F.col("_v")))
         aggs.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
-    key_cols = [f"_k{i}" for i in range(len(keys))]
     # Interpolation needs n, a grouping column, inside each aggregate.
-    out = picked.groupBy(*key_cols, "n").agg(*aggs)
+    out = picked.groupBy(*groups, "n").agg(*aggs)
     return out.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)], "n", *probs)
 
 
@@ -93,6 +93,9 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str
         m = df.where(F.col(value).isNotNull()).count()
         if m:
             qs = [min(1.0, max(0.0, (q * (m - 1) + 0.5) / m)) for q in qs]
+    else:
+        # Below the middle, the sketch's rank ceil(q * m) can be one short of the nearest.
+        qs = [q + 1e-9 if q < 0.5 else q for q in qs]
     sketch = F.percentile_approx(F.col(value).cast("double"), qs, accuracy)
     agg = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), sketch.alias("_q"))

@@ -170,8 +170,9 @@ def genre_term_weights(films: DataFrame, stop_terms: list[str], genres: int = 5,
         F.array().cast("array<string>")
     raw = F.regexp_extract_all(F.lower("overview"), F.lit(CLOUD_TOKEN_PATTERN), 0)
     cleaned = F.transform(raw, lambda t: F.regexp_replace(t, "'s$", ""))
-    kept = F.filter(cleaned, lambda t: (F.length(t) >= 2) & ~t.rlike("^[0-9]+$")
-                    & ~F.array_contains(stops, t))
+    # Removed words leave a gap, so that the words around them do not become a pair.
+    kept = F.transform(cleaned, lambda t: F.when((F.length(t) >= 2) & ~t.rlike("^[0-9]+$")
+                                                 & ~F.array_contains(stops, t), t))
     docs = _in_top_genres(films, genres).select("main_genre", kept.alias("toks"))
 
     # One tokenisation: each synopsis yields its unigrams and adjacent pairs,
@@ -179,10 +180,11 @@ def genre_term_weights(films: DataFrame, stop_terms: list[str], genres: int = 5,
     # text and feed several steps below, so they are checkpointed once.
     n_pairs = F.greatest(F.size("toks") - 1, F.lit(0))
     pairs = F.transform(F.arrays_zip(F.slice("toks", 1, n_pairs), F.slice("toks", 2, n_pairs)),
-                        lambda p: F.concat_ws(" ", p["0"], p["1"]))
+                        lambda p: F.concat(p["0"], F.lit(" "), p["1"]))
     items = F.concat(F.transform("toks", lambda t: F.struct(t.alias("term"), F.lit(False).alias("bi"))),
                      F.transform(pairs, lambda t: F.struct(t.alias("term"), F.lit(True).alias("bi"))))
     counts = (docs.select("main_genre", F.explode(items).alias("i"))
+              .where("i.term is not null")
               .groupBy("main_genre", F.col("i.term").alias("term"), F.col("i.bi").alias("bi"))
               .agg(F.count(F.lit(1)).alias("c"))
               .checkpoint(eager=True))

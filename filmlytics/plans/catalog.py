@@ -21,10 +21,6 @@ from filmlytics.sources.store import path_fingerprint, publish_once
 from filmlytics.sources.tables import read_film_records, read_table, table_path
 from filmlytics.streaming import requests as streams
 
-# Tree counts of searches registered as queries are scaled by this factor: a
-# full-size search (90 trials, 5 folds, 800-2000 trees) takes days on one machine.
-SEARCH_TREE_SCALE = 0.01
-
 _locks: dict[str, threading.Lock] = {}
 _locks_guard = threading.Lock()
 
@@ -337,10 +333,10 @@ def cross_validate_params(spark, folder):
 
 
 def broad_param_search(spark, folder):
-    """Phase one of tuning over the broad space (tree counts scaled to the search budget)."""
+    """Phase one of tuning over the broad space."""
     _, matrix = _fold_setup(spark, folder)
     try:
-        result = tuning.search(matrix, tuning.phase_one_space(SEARCH_TREE_SCALE),
+        result = tuning.search(matrix, tuning.phase_one_space(),
                                tuning.PHASE_ONE_TRIALS)
     finally:
         matrix.unpersist()
@@ -351,16 +347,15 @@ def tune_boosted_trees(spark, folder):
     """Two-phase search, refit of the chosen parameters on all training films, save."""
     rows, matrix = _fold_setup(spark, folder)
     try:
-        table = tuning.two_phase_tune(spark, matrix, rows, model_path(spark, folder, "tuned_boosting"),
-                                      tree_scale=SEARCH_TREE_SCALE)
+        table = tuning.two_phase_tune(spark, matrix, rows, model_path(spark, folder, "tuned_boosting"))
     finally:
         matrix.unpersist()
     return table
 
 
-def saved_models(spark, folder) -> dict[str, str]:
-    """Paths of the three saved models, running a training job for any that is missing."""
-    paths = {name: model_path(spark, folder, name) for name in training.MODEL_NAMES}
+def saved_models(spark, folder, names=tuple(training.MODEL_NAMES)) -> dict[str, str]:
+    """Paths of saved models, running a training job for any that is missing."""
+    paths = {name: model_path(spark, folder, name) for name in names}
     jobs_for = {"random_forest": train_random_forest, "boosted_trees": train_boosted_trees,
                 "tuned_boosting": tune_boosted_trees}
     missing = [name for name, path in paths.items() if not training.model_exists(spark, path)]
@@ -383,11 +378,21 @@ def feature_importance(spark, folder):
     return training.top_importances(spark, saved_models(spark, folder))
 
 
+def forest_metrics(spark, folder):
+    """Hold-out errors of the saved forest alone."""
+    return training.evaluate_saved_models(spark, _training(spark, folder), saved_models(spark, folder, ["random_forest"]))
+
+
+def forest_importance(spark, folder):
+    """The most important features of the saved forest alone."""
+    return training.top_importances(spark, saved_models(spark, folder, ["random_forest"]))
+
+
 def save_load_model(spark, folder):
     """Save the forest to a fresh folder, reload it and compare hold-out predictions."""
     from filmlytics.ml.models import RatingModel
     from filmlytics.session import fresh_folder
-    paths = saved_models(spark, folder)
+    paths = saved_models(spark, folder, ["random_forest"])
     model = RatingModel.load(spark, paths["random_forest"])
     _, _, holdout = training.split_sides(_training(spark, folder))
     return training.save_load_check(spark, model, holdout, fresh_folder(spark, "save_load"))
@@ -413,11 +418,14 @@ def request_prediction_mix(spark, folder):
 # --- streaming jobs -------------------------------------------------------------
 
 def _stream_paths(spark, folder, job):
-    base = dataset_folder(spark, folder, "streams", job)
+    """Output and progress of a stream over the requests' current files."""
+    version = "v%d_%d_%d" % path_fingerprint(spark, table_path(folder, "rating_requests"))
+    base = dataset_folder(spark, folder, "streams", version, job)
     return base + "/sink", base + "/checkpoint"
 
 
 def stream_dedupe_requests(spark, folder):
+    """Land each arriving request once."""
     apply_defaults(spark)
     sink, checkpoint = _stream_paths(spark, folder, "landing")
     stream = streams.read_request_stream(spark, table_path(folder, "rating_requests"))
@@ -425,25 +433,26 @@ def stream_dedupe_requests(spark, folder):
     return spark.read.parquet(sink)
 
 
+def _monitor(spark, folder, job, start):
+    """Land what has arrived, bring a monitor up to date and return its table."""
+    stream_dedupe_requests(spark, folder)
+    landed, _ = _stream_paths(spark, folder, "landing")
+    sink, checkpoint = _stream_paths(spark, folder, job)
+    streams.run_to_end(start(streams.read_request_stream(spark, landed), sink, checkpoint))
+    return spark.read.parquet(sink)
+
+
 def stream_request_counts(spark, folder):
-    apply_defaults(spark)
-    sink, checkpoint = _stream_paths(spark, folder, "hourly_counts")
-    stream = streams.read_request_stream(spark, table_path(folder, "rating_requests"))
-    streams.run_to_end(streams.request_counts_stream(stream, sink, checkpoint))
-    return streams.final_request_counts(spark, sink, rating_requests(spark, folder))
+    return _monitor(spark, folder, "hourly_counts", streams.request_counts_stream)
 
 
 def stream_requests_by_sent_hour(spark, folder):
-    apply_defaults(spark)
-    sink, checkpoint = _stream_paths(spark, folder, "sent_hour")
-    stream = streams.read_request_stream(spark, table_path(folder, "rating_requests"))
-    streams.run_to_end(streams.requests_by_sent_hour_stream(stream, sink, checkpoint))
-    return streams.final_requests_by_sent_hour(spark, sink, rating_requests(spark, folder))
+    return _monitor(spark, folder, "sent_hour", streams.requests_by_sent_hour_stream)
 
 
 def stream_score_requests(spark, folder):
     apply_defaults(spark)
-    base = dataset_folder(spark, folder, "streams", "scoring")
+    base = _stream_paths(spark, folder, "scoring")[0]
     models = _loaded_models(spark, folder)
     stream = streams.read_request_stream(spark, table_path(folder, "rating_requests"))
     streams.run_to_end(streams.score_stream(stream, models, base + "/scores", base + "/quarantine",
@@ -478,8 +487,7 @@ def refresh_models(spark, folder):
     def tuned():
         _, matrix = _fold_setup(spark, folder)
         try:
-            return tuning.two_phase_tune(spark, matrix, rows, paths["tuned_boosting"],
-                                         tree_scale=SEARCH_TREE_SCALE)
+            return tuning.two_phase_tune(spark, matrix, rows, paths["tuned_boosting"])
         finally:
             matrix.unpersist()
 

@@ -5,16 +5,14 @@ its progress (offsets, de-duplication and aggregation state) in a checkpoint
 folder, and writes to an exactly-once sink, so a job can be stopped at any
 point and restarted without losing or repeating a request.
 
-Replays are exact copies of a request, including its arrival time, so
-de-duplicating on (``request_id``, ``received_at``) under a watermark on
-``received_at`` is exact: a replay that comes back after the watermark passed
-its arrival time is dropped as late, and the state of seen ids stays bounded.
+Requests may arrive in any order and replays at any time, so landing keeps the ids of all
+requests it has seen (in RocksDB) and drops nothing else. The hourly monitors read the landed
+table, where each request stands once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +21,8 @@ from filmlytics.schema import RATING_REQUEST_SCHEMA
 from filmlytics.sources.json_records import parse_request_body
 from filmlytics.sources.store import path_exists
 
-# How far behind the newest arrival a request may land and still be seen.
-ARRIVAL_WATERMARK = "2 hours"
 LATE_SENDER_MINUTES = 10
 MAX_SEND_DELAY_SECONDS = 2 * 3600
-# Allowance for client clocks that run ahead of the service clock.
-CLOCK_SKEW_ALLOWANCE = "5 minutes"
-
 
 # Files per micro-batch: bounds a batch when a backlog of landed files is read.
 FILES_PER_TRIGGER = 1000
@@ -62,9 +55,9 @@ def read_request_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def first_arrivals(stream: DataFrame, watermark: str = ARRIVAL_WATERMARK) -> DataFrame:
-    """Each request once: replays of an id already seen are dropped."""
-    return stream.withWatermark("received_at", watermark).dropDuplicates(["request_id", "received_at"])
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each request once: replays of an id already seen are dropped, however late."""
+    return stream.dropDuplicates(["request_id"])
 
 
 def run_to_end(query) -> None:
@@ -97,17 +90,21 @@ def _hourly_counts(rows: DataFrame) -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "channel", "requests", "corrupt", "late"))
 
 
-def request_counts_stream(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
-    """Requests, corrupt bodies and late senders per arrival hour and channel.
-
-    Append mode: an hour is written once the watermark has passed its end.
-    """
-    counts = _hourly_counts(first_arrivals(stream))
-    return (counts.writeStream.format("parquet").outputMode("append")
-            .option("path", sink).option("checkpointLocation", checkpoint)
+def _publish_counts(counts: DataFrame, sink: str, checkpoint: str, trigger: dict | None):
+    """Keep the table at ``sink`` equal to the counts over all that has arrived. It is small
+    (hours by channels or models), so each batch replaces it."""
+    return (counts.writeStream.outputMode("complete")
+            .foreachBatch(lambda batch, _: batch.write.mode("overwrite").parquet(sink))
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def request_counts_stream(landed: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
+    """Requests, corrupt bodies and late senders per arrival hour and channel, from a stream of
+    landed requests."""
+    return _publish_counts(_hourly_counts(landed), sink, checkpoint, trigger)
+
+
 def _delay_seconds():
     """Arrival minus send time in seconds, exact to the microsecond."""
     return (F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6
@@ -126,48 +123,11 @@ def _sent_hour_counts(rows: DataFrame) -> DataFrame:
                     "mean_delay_seconds"))
 
 
-def requests_by_sent_hour_stream(stream: DataFrame, sink: str, checkpoint: str,
+def requests_by_sent_hour_stream(landed: DataFrame, sink: str, checkpoint: str,
                                  trigger: dict | None = None):
-    """Requests per client send hour and model, ignoring those over two hours late.
-
-    The watermark on ``sent_at`` waits two hours plus a clock-skew allowance,
-    so no request within the two-hour bound is dropped as late; state for an
-    hour is released once the watermark passes it.
-    """
-    wait = f"{MAX_SEND_DELAY_SECONDS // 3600} hours {CLOCK_SKEW_ALLOWANCE}"
-    rows = (_counted_by_sent_hour(stream).withWatermark("sent_at", wait)
-            .dropDuplicates(["request_id", "sent_at"]))
-    return (_sent_hour_counts(rows).writeStream.format("parquet").outputMode("append")
-            .option("path", sink).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def with_open_windows(spark: SparkSession, emitted_path: str, source: DataFrame, time_col: str,
-                      prepare: Callable[[DataFrame], DataFrame],
-                      aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Emitted (complete) windows plus the windows the watermark has not closed yet.
-
-    Once the input is drained, the hours after the last emitted one are still
-    open in the stream's state. They are computed from the source rows at or
-    after that point (a pushed-down time filter), so the result covers the
-    whole input without waiting for later data.
-    """
-    emitted = spark.read.parquet(emitted_path) if path_exists(spark, emitted_path) else None
-    cutoff = None
-    if emitted is not None:
-        cutoff = emitted.agg(F.max("window_start")).first()[0]
-    tail = source if cutoff is None else source.where(
-        F.col(time_col) >= F.lit(cutoff) + F.expr("INTERVAL 1 HOUR"))
-    tail = aggregate(prepare(tail).dropDuplicates(["request_id"]))
-    return tail if emitted is None else emitted.unionByName(tail)
-
-
-def final_request_counts(spark: SparkSession, sink: str, source: DataFrame) -> DataFrame:
-    return with_open_windows(spark, sink, source, "received_at", lambda d: d, _hourly_counts)
-
-
-def final_requests_by_sent_hour(spark: SparkSession, sink: str, source: DataFrame) -> DataFrame:
-    return with_open_windows(spark, sink, source, "sent_at", _counted_by_sent_hour, _sent_hour_counts)
+    """Requests per client send hour and model, ignoring those over two hours late, from a
+    stream of landed requests."""
+    return _publish_counts(_sent_hour_counts(_counted_by_sent_hour(landed)), sink, checkpoint, trigger)
 
 
 # --- scoring ----------------------------------------------------------------

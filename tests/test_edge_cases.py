@@ -128,3 +128,11 @@ def test_exact_quantiles_hot_group(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r["med"] for r in exact_quantiles(df, ["g"], "v", {"med": 0.5}, partitions=16).collect()}
     assert got == {"hot": 2499.5, "cold": 3.0}
+
+
+def test_word_pairs_stand_side_by_side(spark):
+    from filmlytics.operators.text import genre_term_weights
+    films = spark.createDataFrame([(i, "The king of spain walks", "Drama") for i in range(3)],
+                                  "id long, overview string, genre string")
+    terms = {r.term for r in genre_term_weights(films, ["the", "of"], threshold=-1e9).collect()}
+    assert "spain walks" in terms and "king spain" not in terms

@@ -80,3 +80,14 @@ def test_no_python_in_report_plans(spark, small):
         plan = getattr(catalog, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
         for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert marker not in plan, (name, marker)
+
+
+def test_quantiles_with_half_the_rows_on_one_value(spark):
+    import numpy as np
+
+    from filmlytics.operators.quantiles import exact_quantiles
+    values = [7.0] * 500 + [float(i % 83) for i in range(500)]
+    rows = spark.createDataFrame([(None if i % 2 else "a", v) for i, v in enumerate(values)], "k string, v double")
+    got = {r.k: (r.n, r.q1, r.q2) for r in exact_quantiles(rows, ["k"], "v", {"q1": 0.25, "q2": 0.7}, 6).collect()}
+    for k, part in (("a", values[::2]), (None, values[1::2])):
+        assert got[k] == (500, *(float(np.quantile(part, q)) for q in (0.25, 0.7)))

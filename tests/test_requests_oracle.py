@@ -52,3 +52,13 @@ def test_each_request_lands_once(spark, small):
     assert a.count() + b.count() == distinct.count()
     assert a.intersect(b).count() == 0
     assert a.union(b).distinct().count() == distinct.count()
+
+
+def test_bodies_that_are_not_one_object_and_numbers_as_written(spark):
+    # Bodies made up for the test.
+    from filmlytics.sources.json_records import parse_requests
+    bodies = {'{"Gross": "1"} {"Gross": "2"}': (True, None), '{"Gross": "1"} junk }': (True, None),
+              '{"Gross": NaN}': (True, None), '{"Gross": 80.00}': (False, "80.00"), '{"Gross": 1.50E7}': (False, "1.50E7"),
+              '{"Gross": "a -5 \\" 6", "No_of_Votes": -5}': (False, 'a -5 " 6'), "   ": (True, None)}
+    rows = parse_requests(spark.createDataFrame([(b,) for b in bodies], "body string"), keep=["body"]).collect()
+    assert {r.body: (r.corrupt, r.gross) for r in rows} == bodies

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filmlytics.plans import catalog
 from filmlytics.streaming import requests as streams
-from tests.oracle import assert_same, duckdb_result
+from tests.oracle import assert_same
 
 CASES = [
     ("stream_dedupe_requests", catalog.stream_dedupe_requests, streams.STREAM_DEDUPE_REQUESTS_SQL,
@@ -32,10 +32,9 @@ def test_drained_stream_matches_reference(request, spark, dataset, name, query,
 
 
 def _landing_files(spark, folder, parts):
-    """The requests in arrival order, cut into ``parts`` files (landing batches)."""
+    """The requests cut into ``parts`` files (landing batches) without regard to their times."""
     rows = spark.read.parquet(os.path.join(folder, "rating_requests.parquet"))
-    ordered = rows.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at", "request_id")))
+    ordered = rows.withColumn("_part", F.pmod(F.xxhash64("request_id"), F.lit(parts)) + 1)
     out = tempfile.mkdtemp(prefix="landing-")
     for p in range(1, parts + 1):
         ordered.where(F.col("_part") == p).drop("_part").coalesce(1) \
@@ -61,7 +60,7 @@ def test_restart_without_loss_or_duplicates(spark, small):
     for _ in range(2):
         stream = streams.read_request_stream(spark, source, files_per_trigger=1)
         streams.run_to_end(streams.land_requests(stream, land + "/sink", land + "/ck"))
-        stream = streams.read_request_stream(spark, source, files_per_trigger=1)
+        stream = streams.read_request_stream(spark, land + "/sink", files_per_trigger=1)
         streams.run_to_end(streams.request_counts_stream(stream, counts + "/sink", counts + "/ck"))
         # The restart picks up the remaining files from the checkpointed offsets.
         _add_files(staged, source, [n for n in names[3:] if not any(
@@ -69,9 +68,5 @@ def test_restart_without_loss_or_duplicates(spark, small):
     landed = spark.read.parquet(land + "/sink")
     assert landed.count() == landed.select("request_id").distinct().count()
     assert_same(landed, small, streams.STREAM_DEDUPE_REQUESTS_SQL, ["request_id"])
-    final = streams.final_request_counts(spark, counts + "/sink", spark.read.parquet(source))
-    assert_same(final, small, streams.STREAM_REQUEST_COUNTS_SQL, ["window_start", "channel"])
-    emitted = spark.read.parquet(counts + "/sink")
-    # Hours are emitted once: no window appears twice in the sink.
-    assert emitted.count() == emitted.select("window_start", "channel").distinct().count()
-    assert len(duckdb_result(small, streams.STREAM_REQUEST_COUNTS_SQL)) == final.count()
+    assert_same(spark.read.parquet(counts + "/sink"), small, streams.STREAM_REQUEST_COUNTS_SQL,
+                ["window_start", "channel"])
