@@ -10,7 +10,8 @@ union) by ``SIMILARITY`` percent or more; linked documents form groups.
 3. In each band bucket, all members are paired with one of them, another one in each
    bucket. Bit counts over the packed planes, corrected for bits that agree by chance,
    discard pairs far below the limit; the rest is confirmed on the full sets.
-4. Only buckets that still hold several groups are paired in full, across groups.
+4. Only buckets that still hold several groups are compared in full, across groups. Blocks of
+   a bucket's documents meet in one task each, which returns no more links than join groups.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlytics.llm.common import Fingerprints, doc_ids, mix, read_documents, stored, word_spans, word_symbols
+from filmlytics.llm.common import Fingerprints, doc_ids, mix, read_documents, stored, whole, word_spans, word_symbols
 from filmlytics.llm.components import components
 from filmlytics.llm.tokens import text_bytes
 
@@ -31,6 +32,8 @@ SHINGLE, SIMILARITY = 5, 75
 BANDS, ROWS, BITS = 32, 4, 2
 # Pairs whose estimate is this low lie over four standard deviations below the limit.
 LEAST_ESTIMATE = 0.55
+# Shingles in a block of a bucket's documents.
+BLOCK_SHINGLES = 1 << 18
 
 _HASHES = BANDS * ROWS
 _PLANES = [f"plane_{i}" for i in range(BITS * _HASHES // 64)]
@@ -99,9 +102,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "shingles"])
 
 
+def _corrected(differ):
+    """Similarity at which so many minima differ in a kept bit: the share that agree, less
+    those that agree by chance."""
+    chance = 2.0 ** -BITS
+    return (1 - differ / float(_HASHES) - chance) / (1 - chance)
+
+
 def estimate(a: str, b: str) -> Column:
-    """Estimated similarity of the signatures of two row aliases: the share of minima whose
-    kept bits agree, less those that agree by chance."""
+    """Estimated similarity of the signatures of two row aliases."""
     half = len(_PLANES) // BITS
     differ = F.lit(0)
     for i in range(half):
@@ -109,8 +118,58 @@ def estimate(a: str, b: str) -> Column:
         for plane in _PLANES[i::half]:
             bits = bits.bitwiseOR(F.col(f"{a}.{plane}").bitwiseXOR(F.col(f"{b}.{plane}")))
         differ = differ + F.bit_count(bits)
-    chance = 2.0 ** -BITS
-    return (1 - differ / F.lit(float(_HASHES)) - chance) / (1 - chance)
+    return _corrected(differ)
+
+
+def _block_links(rows: pa.Table) -> pa.Table:
+    """Links that join the groups of documents which share a ``meeting``. Where a meeting has
+    two sides, only documents of different sides are compared."""
+    rows = rows.sort_by([("meeting", "ascending"), ("side", "ascending")]).combine_chunks()
+    meeting, side, ids, group = (rows[c].to_numpy() for c in ("meeting", "side", "doc_id", "component"))
+    group, planes = group.copy(), np.stack([rows[p].to_numpy() for p in _PLANES]).reshape(BITS, -1, len(ids))
+    sets = whole(rows["shingles"])
+    borders, shingles = sets.offsets.to_numpy(), sets.values.to_numpy()
+    size, links = np.diff(borders), []
+    starts = np.flatnonzero(np.diff(meeting, prepend=meeting[0] - 1)) if len(ids) else []
+    for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
+        left = start + int(np.count_nonzero(side[start:end] == 0))
+        codes = np.unique(shingles[borders[start]:borders[end]], return_inverse=True)[1]
+        at, held = borders[start:end + 1] - borders[start], np.zeros(len(codes), bool)
+        for x in range(start, left):
+            low = x + 1 if left == end else left
+            differ = np.bitwise_count(np.bitwise_or.reduce(planes[:, :, low:end] ^ planes[:, :, x:x + 1])).sum(0)
+            near = (group[low:end] != group[x]) & (_corrected(differ) >= LEAST_ESTIMATE)
+            if not near.any():
+                continue
+            own = codes[at[x - start]:at[x - start + 1]]
+            held[own] = True
+            common = np.add.reduceat(held[codes[at[low - start]:]], at[low - start:-1] - at[low - start], dtype=np.int64)
+            held[own] = False
+            near &= 100 * common >= SIMILARITY * (size[x] + size[low:end] - common)
+            joined, first = np.unique(group[low:end][near], return_index=True)
+            links += [(ids[x], y) for y in ids[low:end][near][first]]
+            group[start:end][np.isin(group[start:end], joined)] = group[x]
+    return pa.table({k: pa.array([link[i] for link in links], pa.int64()) for i, k in enumerate("ab")})
+
+
+def _links_across(docs: DataFrame, classes: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Links between the groups in each bucket of ``grouped`` (``bucket``, ``doc_id``,
+    ``component``). A bucket's documents are dealt into blocks, and each two blocks meet."""
+    sets = stored(docs.join(grouped.select("doc_id").distinct(), "doc_id", "left_semi")
+                  .mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "bucket_sets")
+    grouped = grouped.join(classes.select("doc_id", "n_shingles", *_PLANES), "doc_id")
+    blocks = grouped.groupBy("bucket").agg(
+        F.expr(f"int(sum(n_shingles) div {BLOCK_SHINGLES} + 1)").alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    rows = (grouped.join(blocks, "bucket").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("doc_id", "component", "n_shingles", *_PLANES,
+                    F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+                    (F.col("block") > F.col("other")).cast("int").alias("side")))
+    rows = stored(rows, "meetings")
+    tasks = int(rows.agg(F.sum("n_shingles")).first()[0] or 0) // (2 * BLOCK_SHINGLES) + 1
+    return (rows.drop("n_shingles").join(sets, "doc_id")
+            .groupBy(F.pmod("meeting", F.lit(tasks))).applyInArrow(_block_links, "a long, b long"))
 
 
 def _confirmed(docs: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -161,10 +220,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
     grouped = stored(grouped.join(mixed, "bucket"), "mixed_buckets")
-    across = (grouped.alias("x").join(grouped.alias("y"), "bucket").where("x.component < y.component")
-              .select(*_pair("x.doc_id", "y.doc_id")).distinct())
-    more = _confirmed(docs, classes, across)
-    found = components(links.union(more)).withColumnRenamed("node", "first")
+    found = components(links.union(_links_across(docs, classes, grouped))).withColumnRenamed("node", "first")
 
     groups = (classes.select(*same, F.col("doc_id").alias("first")).join(found, "first", "left")
               .select(*same, F.coalesce("component", "first").alias("component_id")))

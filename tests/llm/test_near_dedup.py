@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+from filmlytics.llm import near_dedup
 from filmlytics.llm.components import components
 from filmlytics.llm.near_dedup import near_duplicate_groups, near_duplicates
 
@@ -52,6 +53,25 @@ def test_equals_all_pairs(spark):
     assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == by_hand(rows)
 
 
+def test_blocks_of_a_bucket_meet(spark, monkeypatch):
+    # Made-up texts that differ in one or two of 60 words, so that pairs lie on both sides of the limit.
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 100)
+    rnd = random.Random(3)
+    base, rows = [f"w{i}" for i in range(60)], []
+    for k in range(60):
+        words = list(base)
+        for i in rnd.sample(range(0, 60, 6), rnd.choice((1, 2, 2))):
+            words[i] = f"x{k}"
+        rows.append((k, " ".join(words)))
+    want = by_hand(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs).collect()} == want
+    classes = docs.mapInArrow(near_dedup._signatures, near_dedup._SIGNATURE)
+    alone = docs.selectExpr("1L as bucket", "doc_id", "doc_id as component")
+    found = {r.node: r.component for r in components(near_dedup._links_across(docs, classes, alone)).collect()}
+    assert {d: found.get(d, d) for d in want} == {d: c for d, (_, c, _) in want.items()}
+
+
 def test_groups_of_a_folder(spark, small):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicate_groups(spark, small).collect()} == by_hand(rows)
