@@ -16,7 +16,7 @@ union) by ``SIMILARITY`` percent or more; linked documents form groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -121,24 +121,54 @@ def estimate(a: str, b: str) -> Column:
     return _corrected(differ)
 
 
+class _Meetings:
+    """Documents that share a ``meeting``. Where a meeting has two sides, only documents of
+    different sides are compared."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows.sort_by([("meeting", "ascending"), ("side", "ascending")]).combine_chunks()
+        self.group = self.rows["component"].to_numpy().copy()
+        self._planes = np.stack([self.rows[p].to_numpy() for p in _PLANES]).reshape(BITS, -1, len(self.group))
+
+    def __iter__(self) -> Iterator[tuple[int, int, int]]:
+        """First row of each meeting, of its second side (or its end) and of the next meeting."""
+        meeting, side = self.rows["meeting"].to_numpy(), self.rows["side"].to_numpy()
+        borders = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
+        for start, end in zip(borders[:-1], borders[1:], strict=True):
+            yield start, start + int(np.count_nonzero(side[start:end] == 0)), end
+
+    def near(self, x: int, low: int, end: int) -> np.ndarray:
+        """Which rows from ``low`` to ``end`` are of other groups than ``x`` and may be like it."""
+        differ = np.bitwise_or.reduce(self._planes[:, :, low:end] ^ self._planes[:, :, x:x + 1]).view(np.uint64)
+        return ((self.group[low:end] != self.group[x])
+                & (_corrected(np.bitwise_count(differ).sum(0)) >= LEAST_ESTIMATE))
+
+
+def _with_mates(rows: pa.Table) -> pa.Table:
+    """Those rows that may be like one of another group."""
+    met = _Meetings(rows)
+    keep = np.zeros(len(met.group), bool)
+    for start, left, end in met:
+        for x in range(start, left):
+            low = x + 1 if left == end else left
+            near = met.near(x, low, end)
+            keep[x] |= near.any()
+            keep[low:end] |= near
+    return met.rows.filter(pa.array(keep))
+
+
 def _block_links(rows: pa.Table) -> pa.Table:
-    """Links that join the groups of documents which share a ``meeting``. Where a meeting has
-    two sides, only documents of different sides are compared."""
-    rows = rows.sort_by([("meeting", "ascending"), ("side", "ascending")]).combine_chunks()
-    meeting, side, ids, group = (rows[c].to_numpy() for c in ("meeting", "side", "doc_id", "component"))
-    group, planes = group.copy(), np.stack([rows[p].to_numpy() for p in _PLANES]).reshape(BITS, -1, len(ids))
-    sets = whole(rows["shingles"])
+    """Links between like documents, as many as it takes to join their groups."""
+    met, links = _Meetings(rows), []
+    ids, group, sets = met.rows["doc_id"].to_numpy(), met.group, whole(met.rows["shingles"])
     borders, shingles = sets.offsets.to_numpy(), sets.values.to_numpy()
-    size, links = np.diff(borders), []
-    starts = np.flatnonzero(np.diff(meeting, prepend=meeting[0] - 1)) if len(ids) else []
-    for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
-        left = start + int(np.count_nonzero(side[start:end] == 0))
+    size = np.diff(borders)
+    for start, left, end in met:
         codes = np.unique(shingles[borders[start]:borders[end]], return_inverse=True)[1]
         at, held = borders[start:end + 1] - borders[start], np.zeros(len(codes), bool)
         for x in range(start, left):
             low = x + 1 if left == end else left
-            differ = np.bitwise_count(np.bitwise_or.reduce(planes[:, :, low:end] ^ planes[:, :, x:x + 1])).sum(0)
-            near = (group[low:end] != group[x]) & (_corrected(differ) >= LEAST_ESTIMATE)
+            near = met.near(x, low, end)
             if not near.any():
                 continue
             own = codes[at[x - start]:at[x - start + 1]]
@@ -152,35 +182,36 @@ def _block_links(rows: pa.Table) -> pa.Table:
     return pa.table({k: pa.array([link[i] for link in links], pa.int64()) for i, k in enumerate("ab")})
 
 
-def _links_across(docs: DataFrame, classes: DataFrame, grouped: DataFrame) -> DataFrame:
+def _meet(rows: DataFrame, function: Callable, schema, sets: DataFrame | None = None) -> DataFrame:
+    """Call ``function`` on whole meetings, about two blocks of them in each group of rows."""
+    tasks = int(rows.agg(F.sum("n_shingles")).first()[0] or 0) // (2 * BLOCK_SHINGLES) + 1
+    rows = rows.join(sets, "doc_id") if sets else rows
+    return rows.groupBy(F.pmod("meeting", F.lit(tasks))).applyInArrow(function, schema)
+
+
+def _links_across(sets: DataFrame, classes: DataFrame, grouped: DataFrame) -> DataFrame:
     """Links between the groups in each bucket of ``grouped`` (``bucket``, ``doc_id``,
-    ``component``). A bucket's documents are dealt into blocks, and each two blocks meet."""
-    sets = stored(docs.join(grouped.select("doc_id").distinct(), "doc_id", "left_semi")
-                  .mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "bucket_sets")
+    ``component``). A bucket's documents are dealt into blocks, and each two blocks meet: first
+    with signatures alone, then those that may have a link with their full sets."""
     grouped = grouped.join(classes.select("doc_id", "n_shingles", *_PLANES), "doc_id")
     blocks = grouped.groupBy("bucket").agg(
         F.expr(f"int(sum(n_shingles) div {BLOCK_SHINGLES} + 1)").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = (grouped.join(blocks, "bucket").withColumn("block", block)
+    rows = (grouped.join(blocks, "bucket")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("doc_id", "component", "n_shingles", *_PLANES,
                     F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
                     (F.col("block") > F.col("other")).cast("int").alias("side")))
-    rows = stored(rows, "meetings")
-    tasks = int(rows.agg(F.sum("n_shingles")).first()[0] or 0) // (2 * BLOCK_SHINGLES) + 1
-    return (rows.drop("n_shingles").join(sets, "doc_id")
-            .groupBy(F.pmod("meeting", F.lit(tasks))).applyInArrow(_block_links, "a long, b long"))
+    near = stored(_meet(stored(rows, "meetings"), _with_mates, rows.schema), "near_meetings")
+    return _meet(near, _block_links, "a long, b long", sets)
 
 
-def _confirmed(docs: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirmed(sets: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those pairs (a < b) whose full sets are alike enough."""
     planes = signatures.select("doc_id", *_PLANES)
     pairs = stored(pairs.join(planes.alias("x"), F.col("a") == F.col("x.doc_id"))
                    .join(planes.alias("y"), F.col("b") == F.col("y.doc_id"))
                    .where(estimate("x", "y") >= LEAST_ESTIMATE).select("a", "b"), "near_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"),
-                  "shingle_sets")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     union = F.size("x.shingles") + F.size("y.shingles") - common
     return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
@@ -211,7 +242,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                              F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("centre"))
                .where("n > 1"))
     members = stored(members.join(buckets, "bucket"), "buckets")
-    links = stored(_confirmed(docs, classes, members.where("doc_id <> centre").select(*_pair("doc_id", "centre"))
+    sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+                  .mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle_sets")
+    links = stored(_confirmed(sets, classes, members.where("doc_id <> centre").select(*_pair("doc_id", "centre"))
                               .distinct()), "near_links")
     found = components(links)
 
@@ -220,7 +253,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
     grouped = stored(grouped.join(mixed, "bucket"), "mixed_buckets")
-    found = components(links.union(_links_across(docs, classes, grouped))).withColumnRenamed("node", "first")
+    found = components(links.union(_links_across(sets, classes, grouped))).withColumnRenamed("node", "first")
 
     groups = (classes.select(*same, F.col("doc_id").alias("first")).join(found, "first", "left")
               .select(*same, F.coalesce("component", "first").alias("component_id")))

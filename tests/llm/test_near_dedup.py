@@ -67,8 +67,9 @@ def test_blocks_of_a_bucket_meet(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs).collect()} == want
     classes = docs.mapInArrow(near_dedup._signatures, near_dedup._SIGNATURE)
+    sets = docs.mapInArrow(near_dedup._sets, "doc_id long, shingles array<long>")
     alone = docs.selectExpr("1L as bucket", "doc_id", "doc_id as component")
-    found = {r.node: r.component for r in components(near_dedup._links_across(docs, classes, alone)).collect()}
+    found = {r.node: r.component for r in components(near_dedup._links_across(sets, classes, alone)).collect()}
     assert {d: found.get(d, d) for d in want} == {d: c for d, (_, c, _) in want.items()}
 
 
