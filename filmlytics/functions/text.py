@@ -47,13 +47,10 @@ def word_count(c: Column | str) -> Column:
     return F.regexp_count(_col(c), F.lit(WORD_PATTERN))
 
 
-def keyword_tokens(c: Column | str, stop_terms: list[str], min_length: int = 3) -> Column:
-    """Lower-cased word tokens of ``min_length`` or more characters, stop terms removed.
+def keyword_tokens(c: Column | str, min_length: int = 3) -> Column:
+    """Lower-cased word tokens of ``min_length`` or more characters, in text order with repeats.
 
-    Tokens are runs of letters, digits and underscores, kept in text order with
-    repeats. ``stop_terms`` is a small, fixed word list passed as a literal.
+    Tokens are runs of letters, digits and underscores.
     """
     tokens = F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)
-    stops = F.array(*[F.lit(t) for t in sorted(set(stop_terms))]) if stop_terms else \
-        F.array().cast("array<string>")
-    return F.filter(tokens, lambda t: (F.length(t) >= min_length) & ~F.array_contains(stops, t))
+    return F.filter(tokens, lambda t: F.length(t) >= min_length)

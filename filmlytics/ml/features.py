@@ -2,9 +2,9 @@
 
 ``FeatureState`` is what a rating model must carry to score new films the
 way it saw its training films: column medians, the vote threshold, the
-reference year, the genre vocabulary and the per-role name counts. Scalars
-and the vocabulary are small and kept in JSON; the name counts grow with the
-catalogue and stay a DataFrame, stored as Parquet beside the model.
+reference year, the genre vocabulary and the per-role name counts. Scalars are
+kept in JSON; the vocabulary and the name counts grow with the catalogue and
+stay DataFrames, stored as Parquet beside the model.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from filmlytics.functions import main_genre
 from filmlytics.operators.cleaning import number_rows
-from filmlytics.operators.quantiles import approx_quantiles, exact_quantiles
+from filmlytics.operators.quantiles import aimed, exact_quantiles
 from filmlytics.schema import PEOPLE_ROLES
+from filmlytics.session import fresh_folder
+from filmlytics.sources.store import read_stored, replace_table
 
 AS_OF_YEAR = 2025
 RECENT_MAX_AGE = 5
@@ -27,11 +29,8 @@ CLASSIC_MIN_AGE = 30
 LONG_MOVIE_MINUTES = 120
 SHORT_MOVIE_MINUTES = 90
 HIGH_VOTES_QUANTILE = 0.75
-# Name-count tables up to this many rows are broadcast to the lookup joins.
-BROADCAST_PEOPLE_ROWS = 1_000_000
-# A vocabulary beyond this many genre strings is refused: it is model state,
-# kept as a literal lookup in the feature expression and one indicator each.
-MAX_VOCABULARY = 50_000
+# Columns whose missing values take the median.
+MEDIAN_COLUMNS = ["released_year", "meta_score", "runtime"]
 
 FEATURES_BEFORE_GENRES = [
     "released_year", "runtime", "meta_score", "no_of_votes", "gross", "movie_age", "is_recent",
@@ -50,9 +49,9 @@ class FeatureState:
     runtime_median: float | None
     votes_p75: float | None
     as_of_year: int
-    vocabulary: list[str]
+    genre_strings: int
+    genres: DataFrame | None = field(default=None, repr=False)
     people: DataFrame | None = field(default=None, repr=False)
-    people_rows: int = 0
 
     # -- fitting ---------------------------------------------------------------
 
@@ -60,32 +59,39 @@ class FeatureState:
     def fit(cls, rows: DataFrame, as_of_year: int = AS_OF_YEAR, approximate: bool = False) -> "FeatureState":
         """Fit medians, vote threshold, vocabulary and name counts on ``rows``.
 
-        ``rows`` holds parsed film fields (``training_rows`` or a subset). The four
-        quantiles come from one pass over an unpivoted (column, value) frame.
+        ``rows`` holds parsed film fields (``training_rows`` or a subset). Vocabulary and
+        name counts are stored as tables, so their sizes are known when they are joined.
         """
-        # The rows feed five passes (count, quantiles, vocabulary, name counts);
-        # keep the parsed training rows in memory for the duration of the fit.
-        rows = rows.persist()
+        spark = rows.sparkSession
+        # Four passes read these columns.
+        rows = rows.select(*MEDIAN_COLUMNS, "no_of_votes", "genre", *PEOPLE_ROLES).persist()
+
+        def kept(table: DataFrame, name: str) -> DataFrame:
+            path = fresh_folder(spark, "feature_state", name)
+            replace_table(table, path)
+            return read_stored(spark, path)
+
         try:
             stats = feature_quantiles(rows, approximate)
-            vocab = [r[0] for r in genre_counts(rows).orderBy("genre").select("genre")
-                     .limit(MAX_VOCABULARY + 1).collect()]
-            if len(vocab) > MAX_VOCABULARY:
-                raise ValueError(f"more than {MAX_VOCABULARY} genre strings")
-            people = people_counts(rows).persist()
+            genres = kept(genre_vocabulary(rows).select("genre", "slot"), "genres")
+            people = kept(people_counts(rows), "people")
             return cls(training_films=rows.count(), year_median=stats.get("released_year"),
                        meta_score_median=stats.get("meta_score"), runtime_median=stats.get("runtime"),
-                       votes_p75=stats.get("no_of_votes"), as_of_year=as_of_year, vocabulary=vocab,
-                       people=people, people_rows=people.count())
+                       votes_p75=stats.get("no_of_votes"), as_of_year=as_of_year, genre_strings=genres.count(),
+                       genres=genres, people=people)
         finally:
             rows.unpersist()
 
     # -- applying --------------------------------------------------------------
 
-    @property
-    def feature_names(self) -> list[str]:
-        return (FEATURES_BEFORE_GENRES + [f"genre_{g}" for g in self.vocabulary]
-                + FEATURES_AFTER_GENRES)
+    def feature_names(self, positions: list[int]) -> dict[int, str]:
+        """Names of some places of the input vector."""
+        first, after = len(FEATURES_BEFORE_GENRES), len(FEATURES_BEFORE_GENRES) + self.genre_strings
+        slots = [p - first for p in positions if first <= p < after]
+        names = {first + r["slot"]: f"genre_{r['genre']}"
+                 for r in (self.genres.where(F.col("slot").isin(slots)).collect() if slots else [])}
+        return names | {p: FEATURES_BEFORE_GENRES[p] if p < first else FEATURES_AFTER_GENRES[p - after]
+                        for p in positions if not first <= p < after}
 
     def transform(self, films: DataFrame, key: str, keep: list[str] | None = None) -> DataFrame:
         """Feature columns of parsed films (one output row per input row).
@@ -109,8 +115,6 @@ class FeatureState:
 
         high = (F.lit(0) if self.votes_p75 is None
                 else flag(votes.cast("double") > F.lit(float(self.votes_p75))))
-        slots = F.create_map(*[x for i, g in enumerate(self.vocabulary) for x in (F.lit(g), F.lit(i))]) \
-            if self.vocabulary else F.create_map().cast("map<string,int>")
         base = films.select(
             key, *(keep or []), year.alias("released_year"), age.alias("movie_age"),
             flag(age <= RECENT_MAX_AGE).alias("is_recent"), flag(age >= CLASSIC_MIN_AGE).alias("is_classic"),
@@ -123,15 +127,13 @@ class FeatureState:
             flag(runtime > LONG_MOVIE_MINUTES).alias("is_long_movie"),
             flag(runtime < SHORT_MOVIE_MINUTES).alias("is_short_movie"),
             main_genre("genre").alias("main_genre"), F.col("genre"),
-            F.element_at(slots, F.col("genre")).alias("genre_slot"),
             F.floor(year / 10).cast("int").alias("_decade"),
             *[F.col(r) for r in PEOPLE_ROLES])
-        out = base.withColumn("decade", (F.col("_decade") * 10).cast("int")).drop("_decade")
+        out = (base.withColumn("decade", (F.col("_decade") * 10).cast("int")).drop("_decade")
+               .join(self.genres.withColumnRenamed("slot", "genre_slot"), "genre", "left"))
         for role in PEOPLE_ROLES:
             counts = (self.people.where(F.col("role") == role)
                       .select(F.col("name").alias(role), F.col("films").alias(f"{role}_freq")))
-            if self.people_rows <= BROADCAST_PEOPLE_ROWS:
-                counts = F.broadcast(counts)
             out = out.join(counts, role, "left").withColumn(
                 f"{role}_freq", F.coalesce(F.col(f"{role}_freq"), F.lit(0)).cast("bigint"))
         return out.drop(*PEOPLE_ROLES)
@@ -142,7 +144,7 @@ class FeatureState:
         The genre indicators are a sparse one-hot block; a genre outside the
         vocabulary sets none of them. NULL numeric values enter as 0.
         """
-        k = len(self.vocabulary)
+        k = self.genre_strings
         spark = features.sparkSession
         # Fitting the encoder on indices 0..k gives k + 1 categories; dropping
         # the last one leaves k indicator slots and maps unseen genres to zeros.
@@ -161,9 +163,10 @@ class FeatureState:
     # -- persistence -----------------------------------------------------------
 
     def save(self, spark: SparkSession, path: str) -> None:
-        scalars = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "people"}
+        scalars = {f.name: getattr(self, f.name) for f in fields(self) if f.name not in ("genres", "people")}
         spark.createDataFrame([(json.dumps(scalars),)], "state string") \
             .coalesce(1).write.mode("overwrite").text(f"{path}/state")
+        self.genres.write.mode("overwrite").parquet(f"{path}/genres")
         self.people.write.mode("overwrite").parquet(f"{path}/people")
 
     @classmethod
@@ -172,12 +175,12 @@ class FeatureState:
         if text is None:
             raise FileNotFoundError(f"no feature state under {path}")
         scalars = json.loads(text[0])
-        return cls(people=spark.read.parquet(f"{path}/people"), **scalars)
+        return cls(genres=spark.read.parquet(f"{path}/genres"), people=spark.read.parquet(f"{path}/people"), **scalars)
 
     def statistics_row(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(self.training_films, self.year_median, self.meta_score_median, self.runtime_median,
-              self.votes_p75, self.as_of_year, len(self.vocabulary))],
+              self.votes_p75, self.as_of_year, self.genre_strings)],
             "training_films bigint, year_median double, meta_score_median double, "
             "runtime_median double, votes_p75 double, as_of_year int, genre_strings bigint")
 
@@ -185,17 +188,14 @@ class FeatureState:
 def feature_quantiles(rows: DataFrame, approximate: bool = False) -> dict[str, float | None]:
     """Medians of year, critic score and runtime and the 75th percentile of votes.
 
-    Exact figures come from one pass over an unpivoted (column, value) frame;
-    estimates are taken column by column, each aimed at its own column's size.
+    Exact figures come from one pass over an unpivoted (column, value) frame, estimates from
+    one pass that counts the values and one that sketches them.
     """
-    wanted = {"released_year": 0.5, "meta_score": 0.5, "runtime": 0.5,
-              "no_of_votes": HIGH_VOTES_QUANTILE}
+    wanted = dict.fromkeys(MEDIAN_COLUMNS, 0.5) | {"no_of_votes": HIGH_VOTES_QUANTILE}
     if approximate:
-        out = {}
-        for c, p in wanted.items():
-            row = approx_quantiles(rows, [], c, {"v": p}).first()
-            out[c] = None if row is None else row["v"]
-        return out
+        sizes = rows.agg(*[F.count(c).alias(c) for c in wanted]).first()
+        return rows.agg(*[F.percentile_approx(F.col(c).cast("double"), aimed(q, sizes[c]), 10000).alias(c)
+                          for c, q in wanted.items()]).first().asDict()
     cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
                       for c in wanted])
     long = rows.select(F.explode(cells).alias("c")).select("c.*")
@@ -239,29 +239,22 @@ def feature_table(state: FeatureState, rows: DataFrame) -> DataFrame:
     return state.transform(rows, "row_id", keep=["user_rating"]).select(*FEATURE_TABLE_COLUMNS)
 
 
-def feature_matrix_rows(state: FeatureState, rows: DataFrame) -> DataFrame:
+def sparse_matrix(state: FeatureState, rows: DataFrame) -> DataFrame:
     """(row_id, position, feature, value, label): the model input as long rows.
 
-    Each film yields one row per feature in model order, zeros included; the
-    genre block has one indicator per vocabulary slot.
+    Each film has a row for every plain feature and one for its own genre; the indicators of
+    all other genres are zero and left out. Positions are those of the input vector.
     """
     feats = state.transform(rows, "row_id", keep=["user_rating"])
-    k = len(state.vocabulary)
-    before = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"),
-                       F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("value"))
-              for i, c in enumerate(FEATURES_BEFORE_GENRES)]
-    after = [F.struct(F.lit(len(FEATURES_BEFORE_GENRES) + k + i).alias("position"), F.lit(c).alias("feature"),
+    first = len(FEATURES_BEFORE_GENRES)
+    places = list(range(first)) + [first + state.genre_strings + i for i in range(len(FEATURES_AFTER_GENRES))]
+    cells = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"),
                       F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("value"))
-             for i, c in enumerate(FEATURES_AFTER_GENRES)]
-    names = F.array(*[F.lit(f"genre_{g}") for g in state.vocabulary]) if k else \
-        F.array().cast("array<string>")
-    base = len(FEATURES_BEFORE_GENRES)
-    genres = F.transform(names, lambda name, i: F.struct(
-        (F.lit(base) + i).alias("position"), name.alias("feature"),
-        F.when(F.col("genre_slot") == i, F.lit(1.0)).otherwise(F.lit(0.0)).alias("value")))
-    cells = F.concat(F.array(*before), genres, F.array(*after))
-    return feats.select("row_id", F.col("user_rating").alias("label"), F.explode(cells).alias("c")) \
-        .select("row_id", F.col("c.position").cast("int").alias("position"), "c.feature", "c.value", "label")
+             for i, c in zip(places, FEATURES_BEFORE_GENRES + FEATURES_AFTER_GENRES)]
+    cells.append(F.struct((F.col("genre_slot") + first).alias("position"),
+                          F.concat(F.lit("genre_"), "genre").alias("feature"), F.lit(1.0).alias("value")))
+    return feats.select("row_id", F.inline(F.array(*cells)), F.col("user_rating").alias("label")) \
+        .where(F.col("position").isNotNull())
 
 
 # ---------------------------------------------------------------------------
@@ -328,13 +321,13 @@ def _matrix_cells_sql() -> str:
     before = [f"SELECT row_id, user_rating AS label, {i} AS position, '{c}' AS feature, "
               f"CAST(coalesce({c}, 0) AS DOUBLE) AS value FROM f" for i, c in enumerate(FEATURES_BEFORE_GENRES)]
     genres = [f"SELECT f.row_id, f.user_rating, CAST({len(FEATURES_BEFORE_GENRES)} + v.slot AS INTEGER), "
-              "'genre_' || v.genre, CASE WHEN f.genre_slot = v.slot THEN 1.0 ELSE 0.0 END FROM f, v"]
+              "'genre_' || v.genre, 1.0 FROM f JOIN v ON f.genre_slot = v.slot"]
     after = [f"SELECT row_id, user_rating, {len(FEATURES_BEFORE_GENRES)} + (SELECT count(*) FROM v) + {i}, "
              f"'{c}', CAST(coalesce({c}, 0) AS DOUBLE) FROM f" for i, c in enumerate(FEATURES_AFTER_GENRES)]
     return "\nUNION ALL\n".join(before + genres + after)
 
 
-TRAINING_MATRIX_SQL = _training_cte() + _STATS_CTE + ", f AS (" + \
+SPARSE_MATRIX_SQL = _training_cte() + _STATS_CTE + ", f AS (" + \
     _features_select("t", "row_id", "s", "user_rating,") + "), c AS (" + _matrix_cells_sql() + \
     ")\nSELECT row_id, CAST(position AS INTEGER) AS position, feature, value, label FROM c"
 

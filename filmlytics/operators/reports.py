@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlytics.functions import main_genre
-from filmlytics.operators.cleaning import FILMS_CTE
+from filmlytics.functions import main_genre, parse_decimal, parse_grouped_decimal
+from filmlytics.operators.cleaning import CLEAN_FILMS_SQL, FILMS_CTE
 from filmlytics.operators.quantiles import approx_quantiles, exact_quantiles
-from filmlytics.schema import NUMERIC_FILM_COLUMNS
+from filmlytics.schema import NUMERIC_FILM_COLUMNS, PEOPLE_ROLES
 
 LOW_BAND_MAX = 50_000_000
 MEDIUM_BAND_MAX = 200_000_000
@@ -134,7 +134,12 @@ def popular_titles(films: DataFrame, min_rating: float = 8.0, q: float = 0.7,
 
 def top_recommendations(films: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` popular titles with the best rating, then most votes, then lowest id."""
-    top = _ranked(popular_titles(films),
+    return best_of(popular_titles(films), k)
+
+
+def best_of(popular: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best of given popular titles."""
+    top = _ranked(popular,
                   [F.desc("user_rating"), F.desc("no_of_votes"), F.asc("id")], k)
     return top.select(F.col("rank").cast("int"), "series_title", "user_rating", "no_of_votes",
                       "genre", "released_year")
@@ -142,7 +147,12 @@ def top_recommendations(films: DataFrame, k: int = 10) -> DataFrame:
 
 def popular_genres(films: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent whole genre strings among popular titles."""
-    counts = (popular_titles(films).where(F.col("genre").isNotNull())
+    return genres_of(popular_titles(films), k)
+
+
+def genres_of(popular: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent genre strings of given popular titles."""
+    counts = (popular.where(F.col("genre").isNotNull())
               .groupBy("genre").agg(F.count(F.lit(1)).alias("films")))
     top = _ranked(counts, [F.desc("films"), F.asc("genre")], k)
     return top.select(F.col("rank").cast("int"), "genre", "films")
@@ -266,6 +276,39 @@ def revenue_by_director(films: DataFrame, k: int = 10, min_films: int = 5) -> Da
                                             "total_gross", "mean_gross", "median_gross")
 
 
+def frequent_collaborators(films: DataFrame, min_films: int = 5) -> DataFrame:
+    """Pairs of people with ``min_films``+ films in common, with the rating and revenue of those.
+
+    Roles are pooled, so a film has at most five people and ten pairs.
+    """
+    people = F.array_sort(F.array_distinct(F.filter(F.array(*PEOPLE_ROLES), lambda p: p.isNotNull() & (p != ""))))
+    pairs = F.flatten(F.transform("people", lambda a, i: F.transform(
+        F.slice("people", i + 2, F.size("people")), lambda b: F.struct(a.alias("person_a"), b.alias("person_b")))))
+    return (films.select("user_rating", "gross", people.alias("people"))
+            .select("user_rating", "gross", F.inline(pairs)).groupBy("person_a", "person_b")
+            .agg(F.count(F.lit(1)).alias("films"), F.avg("user_rating").alias("mean_rating"),
+                 F.sum("gross").alias("total_gross"))
+            .where(F.col("films") >= min_films))
+
+
+def release_calendar(raw_films: DataFrame, releases: DataFrame) -> DataFrame:
+    """Rating and revenue of films by month (1-12) and by weekday (1 is Monday) of release.
+
+    ``releases`` comes from another feed; films without a release date are left out.
+    """
+    films = raw_films.select("row_id", parse_decimal("user_rating").alias("user_rating"),
+                             parse_grouped_decimal("gross").alias("gross")).dropDuplicates(["row_id"])
+    dates = releases.where(F.col("release_date").isNotNull()).dropDuplicates(["row_id"])
+    periods = F.array(F.struct(F.lit("month").alias("period"), F.month("release_date").alias("value")),
+                      F.struct(F.lit("weekday").alias("period"), (F.weekday("release_date") + 1).alias("value")))
+    rows = films.join(dates, "row_id").select("user_rating", "gross", F.inline(periods))
+    stats = rows.groupBy("period", "value").agg(
+        F.count(F.lit(1)).alias("films"), F.avg("user_rating").alias("mean_rating"),
+        F.count("gross").alias("with_gross"), F.avg("gross").alias("mean_gross"))
+    medians = exact_quantiles(rows, ["period", "value"], "gross", {"median_gross": 0.5}, few_groups=True).drop("n")
+    return stats.join(medians, ["period", "value"], "left")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw ``film_records`` view.
 # ---------------------------------------------------------------------------
@@ -376,3 +419,21 @@ REVENUE_BY_DIRECTOR_SQL = FILMS_CTE + """, s AS (
 SELECT CAST(row_number() OVER (ORDER BY mean_gross DESC, director) AS INTEGER) AS rank,
   director, films, total_gross, mean_gross, median_gross
 FROM s ORDER BY rank LIMIT 10"""
+
+FREQUENT_COLLABORATORS_SQL = FILMS_CTE + ", p AS (" + " UNION ".join(
+    f"SELECT id, user_rating, gross, {r} AS person FROM films WHERE {r} <> ''" for r in PEOPLE_ROLES) + """)
+SELECT a.person AS person_a, b.person AS person_b, count(*) AS films, avg(a.user_rating) AS mean_rating,
+  sum(a.gross) AS total_gross
+FROM p AS a JOIN p AS b ON a.id = b.id AND a.person < b.person
+GROUP BY a.person, b.person HAVING count(*) >= 5"""
+
+RELEASE_CALENDAR_SQL = f"""WITH f AS (
+  SELECT release_date, user_rating, gross FROM ({CLEAN_FILMS_SQL}) AS c
+  JOIN (SELECT DISTINCT * FROM film_releases) AS r ON c.row_id = r.row_id WHERE release_date IS NOT NULL
+), p AS (
+  SELECT 'month' AS period, CAST(month(release_date) AS INTEGER) AS value, * FROM f UNION ALL
+  SELECT 'weekday', CAST(isodow(release_date) AS INTEGER), * FROM f
+)
+SELECT period, value, count(*) AS films, avg(user_rating) AS mean_rating, count(gross) AS with_gross,
+  avg(gross) AS mean_gross, median(gross) AS median_gross
+FROM p GROUP BY period, value"""

@@ -20,16 +20,12 @@ MIN_OVERVIEW_LENGTH = 10
 HISTOGRAM_BINS = 50
 
 
-def load_stop_terms(stop_terms: DataFrame, limit: int = 100_000) -> list[str]:
-    """The stop-word list as Python strings, refusing lists beyond ``limit`` terms.
-
-    The list is a fixed vocabulary that does not grow with the catalogue; the
-    size check keeps a wrong input from being pulled into the driver.
-    """
-    terms = [r[0] for r in stop_terms.select("term").limit(limit + 1).collect()]
-    if len(terms) > limit:
-        raise ValueError(f"stop-word list has more than {limit} terms")
-    return terms
+def without_stop_terms(counts: DataFrame, stop_terms: DataFrame, *words: str) -> DataFrame:
+    """Rows none of whose ``words`` is a stop term. Words are counted first and stop terms
+    dropped afterwards, so the join sees each word once, not once per use."""
+    for word in words:
+        counts = counts.join(stop_terms.select(F.col("term").alias(word)), word, "left_anti")
+    return counts
 
 
 def overview_lengths(films: DataFrame) -> DataFrame:
@@ -67,22 +63,26 @@ def overview_length_histogram(films: DataFrame, bins: int = HISTOGRAM_BINS) -> D
                          (F.lit(float(lo)) + F.col("bin") * F.lit(width)).alias("upper"), "films")
 
 
-def overview_keywords(films: DataFrame, stop_terms: list[str]) -> DataFrame:
-    """Keywords of every usable synopsis: lower-case tokens of 3+ characters, stop words removed."""
-    return films.where(has_usable_overview(MIN_OVERVIEW_LENGTH)).select(
-        "id", keyword_tokens("overview", stop_terms).alias("keywords"))
-
+def overview_keywords(films: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """Keywords of every usable synopsis: lower-case tokens of 3+ characters, stop words removed.
 
-def top_overview_keywords(films: DataFrame, stop_terms: list[str], k: int = 20) -> DataFrame:
-    """The ``k`` most frequent keywords, counted by occurrence."""
-    return top_keywords_from(overview_keywords(films, stop_terms), k)
-
-
-def top_keywords_from(keywords: DataFrame, k: int = 20) -> DataFrame:
-    """Top ``k`` keywords of an (id, keywords) frame, ties by keyword."""
-    words = keywords.select(F.explode("keywords").alias("keyword"))
-    counts = words.groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences"))
-    top = _ranked(counts, [F.desc("occurrences"), F.asc("keyword")], k)
+    Words are marked by a join with the stop terms and gathered again by film, in text order.
+    A synopsis without keywords has an empty list.
+    """
+    stops = stop_terms.select(F.col("term").alias("word"), F.lit(True).alias("stop")).distinct()
+    words = (films.where(has_usable_overview(MIN_OVERVIEW_LENGTH))
+             .select("id", F.posexplode_outer(keyword_tokens("overview")).alias("pos", "word")))
+    kept = F.when(F.col("word").isNotNull() & F.col("stop").isNull(), F.struct("pos", "word"))
+    return (words.join(stops, "word", "left").groupBy("id")
+            .agg(F.array_sort(F.collect_list(kept)).alias("kept")).select("id", F.col("kept.word").alias("keywords")))
+
+
+def top_overview_keywords(films: DataFrame, stop_terms: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent keywords, counted by occurrence; ties by keyword."""
+    counts = (films.where(has_usable_overview(MIN_OVERVIEW_LENGTH))
+              .select(F.explode(keyword_tokens("overview")).alias("keyword"))
+              .groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences")))
+    top = _ranked(without_stop_terms(counts, stop_terms, "keyword"), [F.desc("occurrences"), F.asc("keyword")], k)
     return top.select(F.col("rank").cast("int"), "keyword", "occurrences")
 
 
@@ -114,13 +114,13 @@ def top_per_group(counts: DataFrame, group: str, order: list, k: int) -> DataFra
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def keywords_by_genre(films: DataFrame, stop_terms: list[str], genres: int = 5,
+def keywords_by_genre(films: DataFrame, stop_terms: DataFrame, genres: int = 5,
                       k: int = 10) -> DataFrame:
     """The ``k`` most frequent keywords within each of the top ``genres`` main genres."""
     rows = _in_top_genres(films, genres).select(
-        "main_genre", F.explode(keyword_tokens("overview", stop_terms)).alias("keyword"))
+        "main_genre", F.explode(keyword_tokens("overview")).alias("keyword"))
     counts = rows.groupBy("main_genre", "keyword").agg(F.count(F.lit(1)).alias("occurrences"))
-    top = top_per_group(counts, "main_genre", [F.desc("occurrences"), F.asc("keyword")], k)
+    top = top_per_group(without_stop_terms(counts, stop_terms, "keyword"), "main_genre", [F.desc("occurrences"), F.asc("keyword")], k)
     return top.select("main_genre", F.col("rank").cast("int"), "keyword", "occurrences")
 
 
@@ -155,7 +155,7 @@ def _collocation_score(c12, c1, c2, n):
                   - _log_l(c12, c1, p) - _log_l(c2 - c12, n - c1, p))
 
 
-def genre_term_weights(films: DataFrame, stop_terms: list[str], genres: int = 5,
+def genre_term_weights(films: DataFrame, stop_terms: DataFrame, genres: int = 5,
                        max_terms: int = 75, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
     """Word-cloud data per top main genre: terms and collocated bigrams with weights.
 
@@ -166,28 +166,23 @@ def genre_term_weights(films: DataFrame, stop_terms: list[str], genres: int = 5,
     The ``max_terms`` most frequent terms are kept; weight = count / top count.
     """
     checkpoint_root(films.sparkSession)
-    stops = F.array(*[F.lit(t) for t in sorted(set(stop_terms))]) if stop_terms else \
-        F.array().cast("array<string>")
     raw = F.regexp_extract_all(F.lower("overview"), F.lit(CLOUD_TOKEN_PATTERN), 0)
     cleaned = F.transform(raw, lambda t: F.regexp_replace(t, "'s$", ""))
     # Removed words leave a gap, so that the words around them do not become a pair.
-    kept = F.transform(cleaned, lambda t: F.when((F.length(t) >= 2) & ~t.rlike("^[0-9]+$")
-                                                 & ~F.array_contains(stops, t), t))
+    kept = F.transform(cleaned, lambda t: F.when((F.length(t) >= 2) & ~t.rlike("^[0-9]+$"), t))
     docs = _in_top_genres(films, genres).select("main_genre", kept.alias("toks"))
 
-    # One tokenisation: each synopsis yields its unigrams and adjacent pairs,
-    # counted per genre in one aggregate. The counts are far smaller than the
-    # text and feed several steps below, so they are checkpointed once.
-    n_pairs = F.greatest(F.size("toks") - 1, F.lit(0))
-    pairs = F.transform(F.arrays_zip(F.slice("toks", 1, n_pairs), F.slice("toks", 2, n_pairs)),
-                        lambda p: F.concat(p["0"], F.lit(" "), p["1"]))
-    items = F.concat(F.transform("toks", lambda t: F.struct(t.alias("term"), F.lit(False).alias("bi"))),
-                     F.transform(pairs, lambda t: F.struct(t.alias("term"), F.lit(True).alias("bi"))))
-    counts = (docs.select("main_genre", F.explode(items).alias("i"))
-              .where("i.term is not null")
-              .groupBy("main_genre", F.col("i.term").alias("term"), F.col("i.bi").alias("bi"))
-              .agg(F.count(F.lit(1)).alias("c"))
-              .checkpoint(eager=True))
+    # One tokenisation: each synopsis yields its words, and its neighbouring words as pairs,
+    # counted per genre in one aggregate. The counts are far smaller than the text and feed
+    # several steps below, so they are checkpointed once, without those that hold a stop term.
+    words = F.transform("toks", lambda t, i: F.struct(
+        t.alias("term"), F.lit(None).cast("string").alias("next")))
+    pairs = F.transform("toks", lambda t, i: F.struct(t.alias("term"), F.get("toks", i + 1).alias("next")))
+    pairs = F.filter(pairs, lambda p: p["next"].isNotNull())
+    counts = (docs.select("main_genre", F.inline(F.concat(words, pairs))).where("term is not null")
+              .groupBy("main_genre", "term", "next").agg(F.count(F.lit(1)).alias("c")))
+    counts = (without_stop_terms(counts, stop_terms, "term", "next")
+              .withColumn("bi", F.col("next").isNotNull()).checkpoint(eager=True))
 
     unigrams = counts.where(~F.col("bi")).select("main_genre", "term", "c")
     totals = unigrams.groupBy("main_genre").agg(F.sum("c").alias("n_tokens"))
@@ -203,8 +198,7 @@ def genre_term_weights(films: DataFrame, stop_terms: list[str], genres: int = 5,
               .groupBy("main_genre", "term").agg(F.sum("c").alias("occurrences")))
 
     bigrams = (counts.where(F.col("bi"))
-               .select("main_genre", F.split("term", " ").alias("w"), F.col("c").alias("c12"))
-               .select("main_genre", F.col("w")[0].alias("w1"), F.col("w")[1].alias("w2"), "c12"))
+               .select("main_genre", F.col("term").alias("w1"), F.col("next").alias("w2"), F.col("c").alias("c12")))
     u1 = unigrams.select("main_genre", F.col("term").alias("w1"), F.col("c").alias("c1"))
     u2 = unigrams.select("main_genre", F.col("term").alias("w2"), F.col("c").alias("c2"))
     scored = (bigrams.join(u1, ["main_genre", "w1"]).join(u2, ["main_genre", "w2"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlytics.ml import features, scoring, training, tuning
-from filmlytics.operators import cleaning, evaluation, reports, requests, splits, text, trials
+from filmlytics.operators import cleaning, evaluation, monitoring, reports, requests, splits, text, trials
 from filmlytics.plans import jobs
 from filmlytics.session import apply_defaults, dataset_folder
 from filmlytics.sources.store import path_fingerprint, publish_once
@@ -42,8 +42,8 @@ def film_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def stop_terms(spark: SparkSession, folder: str) -> list[str]:
-    return text.load_stop_terms(read_table(spark, folder, "stop_terms"))
+def stop_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stop_terms")
 
 
 # --- loading and cleaning ---------------------------------------------------
@@ -137,6 +137,35 @@ def revenue_by_director(spark, folder):
     return reports.revenue_by_director(film_table(spark, folder))
 
 
+def frequent_collaborators(spark, folder):
+    return reports.frequent_collaborators(film_table(spark, folder))
+
+
+def release_calendar_report(spark, folder):
+    apply_defaults(spark)
+    return reports.release_calendar(read_film_records(spark, folder), read_table(spark, folder, "film_releases"))
+
+
+# --- monitoring -------------------------------------------------------------
+
+def export_quality_report(spark, folder):
+    """Audit the raw export before it is loaded."""
+    apply_defaults(spark)
+    return monitoring.export_quality(read_film_records(spark, folder))
+
+
+def input_drift_report(spark, folder):
+    """Compare each day's requests with the films that the models learn from."""
+    return monitoring.input_drift(rating_requests(spark, folder), _training(spark, folder))
+
+
+def score_drift_report(spark, folder):
+    """Compare each day's served ratings with the hold-out predictions."""
+    apply_defaults(spark)
+    return monitoring.score_drift(read_table(spark, folder, "served_scores"),
+                                  read_table(spark, folder, "model_outputs"))
+
+
 # --- synopsis analytics -----------------------------------------------------
 
 def overview_lengths(spark, folder):
@@ -272,9 +301,9 @@ def film_feature_table(spark, folder):
     return features.feature_table(features.FeatureState.fit(rows), rows)
 
 
-def training_matrix(spark, folder):
+def sparse_training_matrix(spark, folder):
     rows = _training(spark, folder)
-    return features.feature_matrix_rows(features.FeatureState.fit(rows), rows)
+    return features.sparse_matrix(features.FeatureState.fit(rows), rows)
 
 
 def holdout_split(spark, folder):

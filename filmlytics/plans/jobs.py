@@ -65,52 +65,45 @@ def score_requests_job(spark: SparkSession, requests: DataFrame, models: dict, s
 REPORT_CONCURRENCY = 4
 
 
-def eda_report(spark: SparkSession, films: DataFrame, stop_terms: list[str], out: str) -> DataFrame:
-    """The analysis job: every catalogue report over one reload of the stored film table.
+def eda_report(spark: SparkSession, films: DataFrame, stop_terms: DataFrame, out: str) -> DataFrame:
+    """The analysis job: every catalogue report over the stored film table.
 
-    The film table is cached once and each report is written as its own table
-    under ``out``; synopsis keyword arrays are extracted once and shared by the
-    keyword reports. Returns one row per report with its row count and path.
+    Each report reads only its own columns and is written as its own table under ``out``.
+    Returns one row per report with its row count and path.
     """
     from filmlytics.operators import reports, text
 
-    films = films.persist()
-    try:
-        outputs = {
-            "film_coverage_counts": reports.coverage_counts(films),
-            "numeric_correlation_matrix": reports.correlation_matrix(films),
-            "top_correlated_pairs": reports.top_correlated_pairs(films),
-            "top_recommendations": reports.top_recommendations(films),
-            "popular_genres": reports.popular_genres(films),
-            "revenue_bands": reports.revenue_bands(films),
-            "gross_correlations": reports.gross_correlations(films),
-            "revenue_by_rating_band": reports.revenue_by_rating_band(films),
-            "gross_box_stats": reports.gross_box_stats(films),
-            "revenue_by_genre": reports.revenue_by_genre(films),
-            "revenue_by_decade": reports.revenue_by_decade(films),
-            "revenue_by_director": reports.revenue_by_director(films),
-            "overview_summary": text.overview_summary(films),
-            "overview_length_histogram": text.overview_length_histogram(films),
-            "top_main_genres": text.top_main_genres(films),
-            "genre_text_profile": text.genre_text_profile(films),
-        }
-        keywords = text.overview_keywords(films, stop_terms).persist()
-        try:
-            outputs["top_overview_keywords"] = text.top_keywords_from(keywords)
-            outputs["keywords_by_genre"] = text.keywords_by_genre(films, stop_terms)
-            outputs["genre_term_weights"] = text.genre_term_weights(films, stop_terms)
-            # The reports are independent jobs over the cached table; running
-            # several at once keeps the cluster busy while small ones finish.
-            def write(item):
-                name, df = item
-                path = f"{out}/{name}"
-                replace_table(df, path)
-                return name, read_stored(spark, path).count(), path
-
-            with ThreadPoolExecutor(max_workers=REPORT_CONCURRENCY) as pool:
-                summary = list(pool.map(write, outputs.items()))
-        finally:
-            keywords.unpersist()
-    finally:
-        films.unpersist()
+    popular = reports.popular_titles(films)
+    outputs = {
+        "film_coverage_counts": lambda: reports.coverage_counts(films),
+        "numeric_correlation_matrix": lambda: reports.correlation_matrix(films),
+        "top_correlated_pairs": lambda: reports.top_correlated_pairs(films),
+        "top_recommendations": lambda: reports.best_of(popular),
+        "popular_genres": lambda: reports.genres_of(popular),
+        "revenue_bands": lambda: reports.revenue_bands(films),
+        "gross_correlations": lambda: reports.gross_correlations(films),
+        "revenue_by_rating_band": lambda: reports.revenue_by_rating_band(films),
+        "gross_box_stats": lambda: reports.gross_box_stats(films),
+        "revenue_by_genre": lambda: reports.revenue_by_genre(films),
+        "revenue_by_decade": lambda: reports.revenue_by_decade(films),
+        "revenue_by_director": lambda: reports.revenue_by_director(films),
+        "overview_summary": lambda: text.overview_summary(films),
+        "overview_length_histogram": lambda: text.overview_length_histogram(films),
+        "top_main_genres": lambda: text.top_main_genres(films),
+        "genre_text_profile": lambda: text.genre_text_profile(films),
+        "top_overview_keywords": lambda: text.top_overview_keywords(films, stop_terms),
+        "keywords_by_genre": lambda: text.keywords_by_genre(films, stop_terms),
+        "genre_term_weights": lambda: text.genre_term_weights(films, stop_terms),
+    }
+
+    # The reports are independent; running several at once, steps that a report takes
+    # beforehand included, keeps the cluster busy while small ones finish.
+    def write(item):
+        name, report = item
+        path = f"{out}/{name}"
+        replace_table(report(), path)
+        return name, read_stored(spark, path).count(), path
+
+    with ThreadPoolExecutor(max_workers=REPORT_CONCURRENCY) as pool:
+        summary = list(pool.map(write, outputs.items()))
     return spark.createDataFrame(summary, "report string, rows bigint, path string")

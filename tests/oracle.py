@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
 import pandas as pd
 
-TABLES = ["film_records", "rating_requests", "model_outputs", "tuning_trials", "stop_terms"]
+TABLES = ["film_records", "rating_requests", "model_outputs", "tuning_trials", "stop_terms",
+          "film_releases", "served_scores"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
@@ -30,6 +32,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     return v

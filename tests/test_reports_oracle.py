@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from filmlytics.operators import cleaning, reports, text
+from filmlytics.operators import cleaning, monitoring, reports, text
 from filmlytics.plans import catalog
 from tests.oracle import assert_same
 
@@ -27,6 +27,12 @@ CASES = [
     ("revenue_by_genre", catalog.revenue_by_genre, reports.REVENUE_BY_GENRE_SQL, ["main_genre"]),
     ("revenue_by_decade", catalog.revenue_by_decade, reports.REVENUE_BY_DECADE_SQL, ["decade"]),
     ("revenue_by_director", catalog.revenue_by_director, reports.REVENUE_BY_DIRECTOR_SQL, ["director"]),
+    ("frequent_collaborators", catalog.frequent_collaborators, reports.FREQUENT_COLLABORATORS_SQL,
+     ["person_a", "person_b"]),
+    ("release_calendar_report", catalog.release_calendar_report, reports.RELEASE_CALENDAR_SQL, ["period", "value"]),
+    ("export_quality_report", catalog.export_quality_report, monitoring.EXPORT_QUALITY_SQL, ["column_name"]),
+    ("input_drift_report", catalog.input_drift_report, monitoring.INPUT_DRIFT_SQL, ["day", "column_name"]),
+    ("score_drift_report", catalog.score_drift_report, monitoring.SCORE_DRIFT_SQL, ["day", "model_name", "verdict"]),
     ("overview_lengths", catalog.overview_lengths, text.OVERVIEW_LENGTHS_SQL, ["id"]),
     ("overview_summary", catalog.overview_summary, text.OVERVIEW_SUMMARY_SQL, None),
     ("overview_length_histogram", catalog.overview_length_histogram,
