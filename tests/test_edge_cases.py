@@ -95,7 +95,8 @@ def test_overview_length_threshold_and_keywords(spark):
     films = _films(spark, [(1, "x" * 10), (2, "y" * 11), (3, "The spy's café, 1984: two go to_war!")],
                    "id bigint, overview string")
     assert {r["id"] for r in text.overview_lengths(films).collect()} == {2, 3}
-    kw = {r["id"]: r["keywords"] for r in text.overview_keywords(films, ["the", "two"]).collect()}
+    stops = spark.createDataFrame([("the",), ("two",)], "term string")
+    kw = {r["id"]: r["keywords"] for r in text.overview_keywords(films, stops).collect()}
     assert kw[3] == ["spy", "café", "1984", "to_war"]
 
 
@@ -134,5 +135,6 @@ def test_word_pairs_stand_side_by_side(spark):
     from filmlytics.operators.text import genre_term_weights
     films = spark.createDataFrame([(i, "The king of spain walks", "Drama") for i in range(3)],
                                   "id long, overview string, genre string")
-    terms = {r.term for r in genre_term_weights(films, ["the", "of"], threshold=-1e9).collect()}
+    stops = spark.createDataFrame([("the",), ("of",)], "term string")
+    terms = {r.term for r in genre_term_weights(films, stops, threshold=-1e9).collect()}
     assert "spain walks" in terms and "king spain" not in terms

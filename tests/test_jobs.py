@@ -10,6 +10,10 @@ from filmlytics.operators import text
 from filmlytics.plans import catalog
 
 
+def _stop_terms(spark, *terms):
+    return spark.createDataFrame([(t,) for t in terms], "term string")
+
+
 def test_term_weights_shape(spark, small):
     weights = catalog.genre_term_weights(spark, small).toPandas()
     genres = set(catalog.top_main_genres(spark, small).toPandas().main_genre)
@@ -26,19 +30,27 @@ def test_term_weights_fold_plurals_and_find_collocations(spark):
     rows = [(i, "Drama", f"The night owl watches cats; a cat sleeps near {i} night owls.")
             for i in range(40)]
     films = spark.createDataFrame(rows, "id bigint, genre string, overview string")
-    out = text.genre_term_weights(films, ["the", "a", "near"]).toPandas()
+    out = text.genre_term_weights(films, _stop_terms(spark, "the", "a", "near")).toPandas()
     terms = dict(zip(out.term, out.occurrences))
     assert "cats" not in terms and terms["cat"] == 80
     assert "night owl" in terms and bool(out[out.term == "night owl"].is_bigram.iloc[0])
     assert not any(t.isdigit() for t in terms)
 
 
+def test_keywords_keep_text_order_and_empty_lists(spark):
+    # Made-up synopses for the test.
+    rows = [(1, "Zeta and alpha, zeta again"), (2, "and the and the"), (3, "?? !! ?? !! ??")]
+    films = spark.createDataFrame(rows, "id bigint, overview string")
+    got = dict(text.overview_keywords(films, _stop_terms(spark, "and", "the", "the")).collect())
+    assert got == {1: ["zeta", "alpha", "zeta", "again"], 2: [], 3: []}
+
+
 def test_top_keywords_brute_force(spark):
     # Made-up synopses for the test.
     rows = [(1, "Ana's café: café, CAFÉ and 1984 go_to!"), (2, "Zeta zeta the café")]
     films = spark.createDataFrame(rows, "id bigint, overview string")
     got = {r["keyword"]: r["occurrences"] for r in
-           text.top_overview_keywords(films, ["the", "and"]).collect()}
+           text.top_overview_keywords(films, _stop_terms(spark, "the", "and")).collect()}
     expected = Counter(["ana", "café", "café", "café", "1984", "go_to", "zeta", "zeta", "café"])
     assert got == dict(expected)
 
