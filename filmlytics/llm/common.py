@@ -62,9 +62,21 @@ def document_groups(docs: DataFrame) -> int:
     return int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP + 1
 
 
-def group_of(doc_id: str, groups: int) -> Column:
-    """A document's group, for arrays of ids ``ids % groups``; a null id is the largest."""
-    return F.pmod(F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)), F.lit(groups)).cast("int")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, ``_row``, from 0 and nearly without gaps.
+
+    The rows are stored, so that a row has the same number whenever it is read; ids can be
+    null or shared, and can't tell rows apart.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    parts = ((rows.agg(F.max("_row")).first()[0] or 0) >> 33) + 1
+    place, part = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)), F.shiftright("_row", 33)
+    return rows.withColumn("_row", place * parts + part)
+
+
+def group_of(row: str, groups: int) -> Column:
+    """The group of a row, for arrays of row numbers ``rows % groups``."""
+    return F.pmod(row, F.lit(groups)).cast("int")
 
 
 def beside(docs: DataFrame, notes: DataFrame, function: Callable, schema, groups: int) -> DataFrame:
@@ -189,17 +201,11 @@ def word_symbols(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nd
     return out
 
 
-def located(ids: np.ndarray, sizes: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray,
-            window: int) -> tuple[np.ndarray, ...]:
-    """Which text each noted run of windows is of (all of them, where rows share an id).
-    Notes that don't fit a text of ``sizes`` symbols are left out."""
-    order = np.argsort(ids, kind="stable")
-    low, high = (np.searchsorted(ids[order], doc, side=s) for s in ("left", "right"))
-    n = high - low
-    pick = np.repeat(np.arange(len(doc)), n)
-    text = order[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-    fits = start[pick] + count[pick] + window - 1 <= sizes[text]
-    return text[fits], start[pick][fits], count[pick][fits]
+def located(rows: pa.ChunkedArray, noted: np.ndarray) -> np.ndarray:
+    """Where in a table the noted rows are, by their numbers."""
+    rows = rows.to_numpy()
+    order = np.argsort(rows)
+    return order[np.searchsorted(rows[order], noted)]
 
 
 def covered(start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:

@@ -10,7 +10,7 @@ Spark joins then find
 2. the branches: different paths of several documents through one gram. Only there the
    single edges are written out and compared.
 
-The source coordinates (document, first word, number of k-mers) of all repeated edges go
+The source coordinates (row, first word, number of k-mers) of all repeated edges go
 back to the texts, where the words under them are removed.
 """
 
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmlytics.llm.common import (Fingerprints, beside, covered, doc_ids, document_groups, group_of, located,
-                                   read_documents, stored, stretches, whole, word_spans, word_symbols)
+                                   numbered, read_documents, stored, stretches, whole, word_spans, word_symbols)
 from filmlytics.llm.tokens import text_bytes
 
 WINDOW, GRAM = 50, 25
 
-_PATHS = "gram long, path long, doc_id long, start int, count int"
-_EDGES = "head long, tail long, doc_id long, start int"
+_PATHS = "gram long, path long, doc_id long, _row long, start int, count int"
+_EDGES = "head long, tail long, doc_id long, _row long, start int"
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Fingerprints]:
@@ -53,29 +53,31 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, before, prints = _words(batch.column(1))
         gram, start, count = stretches(prints, owner, WINDOW, GRAM)
         path, text = prints.of(start, start + count + WINDOW - 1), owner[start]
-        yield _rows(_PATHS, gram, path, doc_ids(batch.column(0))[text], start - before[text], count)
+        yield _rows(_PATHS, gram, path, doc_ids(batch.column(0))[text], batch.column(2).to_numpy()[text],
+                    start - before[text], count)
 
 
-def _notes(notes: pa.Table, ids: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _notes(notes: pa.Table, docs: pa.Table, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word and end of the noted runs of k-mers, counted over all texts of a group."""
-    doc, start, count = (notes.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "start", "count"))
-    text, start, count = located(ids, np.diff(before), doc, start, count, WINDOW)
-    return before[text] + start, before[text] + start + count
+    row, start, count = (notes.column(c).to_numpy().astype(np.int64) for c in ("_row", "start", "count"))
+    first = before[located(docs.column("_row"), row)] + start
+    return first, first + count
 
 
 def _edges(docs: pa.Table, notes: pa.Table) -> pa.Table:
-    ids = doc_ids(docs.column("doc_id"))
     owner, before, prints = _words(whole(docs.column("text")))
-    at = np.flatnonzero(covered(*_notes(notes, ids, before), len(owner)))
+    at = np.flatnonzero(covered(*_notes(notes, docs, before), len(owner)))
+    text = owner[at]
     return pa.Table.from_batches([_rows(_EDGES, prints.of(at, at + GRAM), prints.of(at + GRAM, at + WINDOW),
-                                        ids[owner[at]], at - before[owner[at]])])
+                                        doc_ids(docs.column("doc_id"))[text], docs.column("_row").to_numpy()[text],
+                                        at - before[text])])
 
 
 def _cut(columns: list[str], schema: pa.Schema):
     def function(docs: pa.Table, notes: pa.Table) -> pa.Table:
         data, borders = text_bytes(whole(docs.column("text")))
         first, last, before = word_spans(data, borders)
-        start, end = _notes(notes, doc_ids(docs.column("doc_id")), before)
+        start, end = _notes(notes, docs, before)
         gone = covered(start, end + WINDOW - 1, len(first))
         stays = np.flatnonzero(~gone)
         # Kept words and, between two of one text, the white space after the first as one space.
@@ -105,29 +107,30 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    groups = document_groups(docs)
-    paths = stored(docs.select("doc_id", "text").mapInArrow(_paths, _PATHS), "paths")
+    rows = numbered(docs)
+    groups = document_groups(rows)
+    paths = stored(rows.select("doc_id", "text", "_row").mapInArrow(_paths, _PATHS), "paths")
     routes = paths.groupBy("gram", "path").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     branches = (routes.groupBy("gram").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b"))
                 .where("n > 1 and a < b").select("gram", F.lit(True).alias("branch")))
     shared = (routes.join(branches, "gram", "left").where("first < last or branch")
               .select("gram", "path", "first", F.coalesce("branch", F.lit(False)).alias("branch")))
     notes = stored(paths.join(shared, ["gram", "path"]).where("doc_id > first or branch")
-                   .select("doc_id", "start", "count", F.expr("doc_id > first").alias("again")), "path_notes")
+                   .select("_row", "start", "count", F.expr("doc_id > first").alias("again")), "path_notes")
 
-    numbered = docs.withColumn("_group", group_of("doc_id", groups))
-    grouped = notes.withColumn("_group", group_of("doc_id", groups))
-    edges = stored(beside(numbered.select("_group", "doc_id", "text"), grouped.where("not again"), _edges, _EDGES,
+    dealt = rows.withColumn("_group", group_of("_row", groups))
+    grouped = notes.withColumn("_group", group_of("_row", groups))
+    edges = stored(beside(dealt.select("_group", "_row", "doc_id", "text"), grouped.where("not again"), _edges, _EDGES,
                           groups), "edges")
     known = edges.groupBy("head", "tail").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     single = (edges.join(known.where("first < last"), ["head", "tail"]).where("doc_id > first")
-              .select(group_of("doc_id", groups).alias("_group"), "doc_id", "start", F.lit(1).alias("count")))
-    repeats = grouped.where("again").select("_group", "doc_id", "start", "count").union(single)
+              .select(group_of("_row", groups).alias("_group"), "_row", "start", F.lit(1).alias("count")))
+    repeats = grouped.where("again").select("_group", "_row", "start", "count").union(single)
 
     added = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
                           T.StructField("kept", T.StringType())])
     schema = T.StructType([f for f in docs.schema.fields if f.name not in added.names] + added.fields)
-    return beside(numbered, repeats, _cut(schema.names, to_arrow_schema(schema)), schema, groups)
+    return beside(dealt, repeats, _cut(schema.names, to_arrow_schema(schema)), schema, groups)
 
 
 def repeated_passage_digest(spark: SparkSession, folder: str) -> DataFrame:

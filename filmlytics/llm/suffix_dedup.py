@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmlytics.llm.common import (BLOCK, BYTE_SYMBOLS, Fingerprints, beside, covered, doc_ids, document_groups,
-                                   group_of, located, mix, read_documents, stored, stretches, whole)
+                                   group_of, located, mix, numbered, read_documents, stored, stretches, whole)
 from filmlytics.llm.tokens import text_bytes
 
 LENGTH, GRAM = 50, 25
@@ -38,9 +38,9 @@ LENGTH, GRAM = 50, 25
 _HELD = 1_000_000
 
 # Records travel packed: one row holds all records of a task and bucket.
-_PACKED = "_group int, open boolean, gram binary, rest binary, doc binary, start binary, count binary"
+_PACKED = "_group int, open boolean, gram binary, rest binary, doc binary, row binary, start binary, count binary"
 _PACKED_ARROW = pa.schema([("_group", pa.int32()), ("open", pa.bool_())]
-                          + [(c, pa.binary()) for c in ("gram", "rest", "doc", "start", "count")])
+                          + [(c, pa.binary()) for c in ("gram", "rest", "doc", "row", "start", "count")])
 
 
 def _small(values: np.ndarray) -> bytes:
@@ -54,16 +54,18 @@ def _wide(data: bytes) -> np.ndarray:
     return np.frombuffer(data, kind, offset=1).astype(np.int64)
 
 
-def _packed(group: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray,
+def _packed(group: np.ndarray, row: np.ndarray, start: np.ndarray, count: np.ndarray, doc: np.ndarray | None = None,
             gram: np.ndarray | None = None, rest: np.ndarray | None = None, open_: bool = False) -> pa.RecordBatch:
-    """One row for each group, from records in any order."""
-    order = np.lexsort((doc, group))
+    """One row for each group, from records in any order. Those that go back to their texts
+    need no ``doc``, ``gram`` and ``rest``."""
+    order = np.lexsort((row, group) if doc is None else (row, doc, group))
     group = group[order]
     cuts = np.flatnonzero(np.diff(group)) + 1
     rows = {"_group": group[np.concatenate([[0], cuts])] if len(group) else group, "open": None}
     for name, values in (("gram", gram), ("rest", rest)):
         rows[name] = [v.tobytes() for v in np.split(values[order], cuts)] if values is not None else None
-    rows["doc"] = [_small(np.diff(v, prepend=0)) for v in np.split(doc[order], cuts)]
+    rows["doc"] = [_small(np.diff(v, prepend=0)) for v in np.split(doc[order], cuts)] if doc is not None else None
+    rows["row"] = [_small(v) for v in np.split(row[order], cuts)]
     rows["start"] = [_small(v) for v in np.split(start[order], cuts)]
     rows["count"] = [_small(v) for v in np.split(count[order], cuts)]
     n = len(rows["_group"])
@@ -73,13 +75,12 @@ def _packed(group: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.nda
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """doc, start and count of all records of a table."""
-    cols = [table.column(c).to_pylist() for c in ("doc", "start", "count")]
-    parts = [[np.cumsum(_wide(d)) for d in cols[0]], *([_wide(d) for d in c] for c in cols[1:])]
+    """row, start and count of all records of a table."""
+    parts = [[_wide(d) for d in table.column(c).to_pylist()] for c in ("row", "start", "count")]
     return tuple(np.concatenate(p) if p else np.zeros(0, np.int64) for p in parts)
 
 
-def _settle(gram, rest, doc, start, count, buckets: int, groups: int) -> Iterator[pa.RecordBatch]:
+def _settle(gram, rest, doc, row, start, count, buckets: int, groups: int) -> Iterator[pa.RecordBatch]:
     """What a task hands on: of each string, the records of the earliest document go to
     their bucket; all others are repeats already."""
     if not len(gram):
@@ -91,10 +92,10 @@ def _settle(gram, rest, doc, start, count, buckets: int, groups: int) -> Iterato
     earliest[order] = np.repeat(np.minimum.reduceat(doc[order], first), np.diff(first, append=len(gram)))
     again = doc > earliest
     if again.any():
-        yield _packed(doc[again] % groups, doc[again], start[again], count[again])
+        yield _packed(row[again] % groups, row[again], start[again], count[again])
     ours = ~again
     bucket = (gram[ours] % np.uint64(buckets)).astype(np.int64)
-    yield _packed(bucket, doc[ours], start[ours], count[ours], gram[ours], rest[ours], True)
+    yield _packed(bucket, row[ours], start[ours], count[ours], doc[ours], gram[ours], rest[ours], True)
 
 
 def _blocks(data: np.ndarray, borders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -111,14 +112,14 @@ def _find_stretches(buckets: int, groups: int):
     def function(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            ids = doc_ids(batch.column(0))
+            ids, rows = doc_ids(batch.column(0)), batch.column(2).to_numpy()
             data, borders = text_bytes(batch.column(1))
             for part, owner, at in _blocks(data, borders):
                 prints = Fingerprints(BYTE_SYMBOLS[part])
                 gram, start, count = stretches(prints, owner, LENGTH, GRAM)
                 rest = prints.of(start, start + count + LENGTH - 1)
                 text = owner[start]
-                held.append((gram, rest, ids[text], start + at - borders[text], count))
+                held.append((gram, rest, ids[text], rows[text], start + at - borders[text], count))
                 size += len(gram)
             if size > _HELD:
                 yield from _settle(*map(np.concatenate, zip(*held)), buckets, groups)
@@ -131,17 +132,17 @@ def _find_stretches(buckets: int, groups: int):
 def _find_strings(buckets: int, groups: int):
     """The same for the single positions that a note asks for."""
     def function(docs: pa.Table, notes: pa.Table) -> pa.Table:
-        doc, start, count = _unpacked(notes)
-        ids = doc_ids(docs.column("doc_id"))
+        row, start, count = _unpacked(notes)
+        ids, rows = doc_ids(docs.column("doc_id")), docs.column("_row").to_numpy()
         data, borders = text_bytes(whole(docs.column("text")))
-        text, start, count = located(ids, np.diff(borders), doc, start, count, LENGTH)
-        wanted = covered(borders[text] + start, borders[text] + start + count, len(data))
-        held = [(np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3]
+        first = borders[located(docs.column("_row"), row)] + start
+        wanted = covered(first, first + count, len(data))
+        held = [(np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 4]
         for part, owner, at in _blocks(data, borders):
             grams = Fingerprints(BYTE_SYMBOLS[part]).grams(GRAM)
             place = np.flatnonzero(wanted[at:at + min(BLOCK, max(0, len(part) - LENGTH + 1))])
             t = owner[place]
-            held.append((grams[place], grams[place + LENGTH - GRAM], ids[t], place + at - borders[t],
+            held.append((grams[place], grams[place + LENGTH - GRAM], ids[t], rows[t], place + at - borders[t],
                          np.ones(len(place), np.int64)))
         return pa.Table.from_batches(_settle(*map(np.concatenate, zip(*held)), buckets, groups), _PACKED_ARROW)
     return function
@@ -154,36 +155,36 @@ def _refine(groups: int, last: bool):
         is_open = np.array(table.column("open").to_pylist(), bool)
         passed = table.filter(pa.array(~is_open)).select(_PACKED_ARROW.names).combine_chunks().to_batches()
         table = table.filter(pa.array(is_open))
-        doc, start, count = _unpacked(table)
-        if not len(doc):
+        row, start, count = _unpacked(table)
+        if not len(row):
             return pa.Table.from_batches(passed, _PACKED_ARROW)
+        doc = np.concatenate([np.cumsum(_wide(d)) for d in table.column("doc").to_pylist()])
         gram, rest = (np.concatenate([np.frombuffer(d, np.uint64) for d in table.column(c).to_pylist()])
                       for c in ("gram", "rest"))
         order = np.lexsort((doc, rest, gram))
-        gram, rest, doc, start, count = (x[order] for x in (gram, rest, doc, start, count))
+        gram, rest, doc, row, start, count = (x[order] for x in (gram, rest, doc, row, start, count))
         new_gram = np.diff(gram, prepend=~gram[:1]) != 0
         new_string = new_gram | (np.diff(rest, prepend=~rest[:1]) != 0)
         string = np.cumsum(new_string) - 1
         earliest = doc[new_string][string]
         again = doc > earliest
-        out = [*passed, _packed(doc[again] % groups, doc[again], start[again], count[again])]
+        out = [*passed, _packed(row[again] % groups, row[again], start[again], count[again])]
         if not last:
             at = np.flatnonzero(new_gram)
             size = np.diff(at, append=len(gram))
             differ = np.add.reduceat(new_string, at, dtype=np.int64) > 1
             differ &= np.minimum.reduceat(doc, at) != np.maximum.reduceat(doc, at)
             ask = np.repeat(differ, size) & ~again
-            out.append(_packed(doc[ask] % groups, doc[ask], start[ask], count[ask], open_=True))
+            out.append(_packed(row[ask] % groups, row[ask], start[ask], count[ask], open_=True))
         return pa.Table.from_batches(out, _PACKED_ARROW)
     return function
 
 
 def _cut(columns: list[str], schema: pa.Schema):
     def function(docs: pa.Table, notes: pa.Table) -> pa.Table:
-        doc, start, count = _unpacked(notes)
+        row, start, count = _unpacked(notes)
         data, borders = text_bytes(whole(docs.column("text")))
-        text, start, count = located(doc_ids(docs.column("doc_id")), np.diff(borders), doc, start, count, LENGTH)
-        first = borders[text] + start
+        first = borders[located(docs.column("_row"), row)] + start
         gone = covered(first, first + count + LENGTH - 1, len(data))
         before = np.concatenate([[0], np.cumsum(gone)])
         begins = gone.copy()
@@ -211,18 +212,19 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    groups = buckets = document_groups(docs)
-    notes = docs.select("doc_id", "text").mapInArrow(_find_stretches(buckets, groups), _PACKED)
+    rows = numbered(docs)
+    groups = buckets = document_groups(rows)
+    notes = rows.select("doc_id", "text", "_row").mapInArrow(_find_stretches(buckets, groups), _PACKED)
     notes = stored(notes.groupBy("open", "_group").applyInArrow(_refine(groups, False), _PACKED), "stretches")
-    numbered = docs.withColumn("_group", group_of("doc_id", groups))
-    strings = beside(numbered.select("_group", "doc_id", "text"), notes.where("open"), _find_strings(buckets, groups),
+    dealt = rows.withColumn("_group", group_of("_row", groups))
+    strings = beside(dealt.select("_group", "_row", "doc_id", "text"), notes.where("open"), _find_strings(buckets, groups),
                      _PACKED, groups)
     strings = stored(strings.groupBy("open", "_group").applyInArrow(_refine(groups, True), _PACKED), "strings")
     added = T.StructType([T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
                          + [T.StructField("kept", T.BinaryType())])
     schema = T.StructType([f for f in docs.schema.fields if f.name not in added.names] + added.fields)
     repeats = notes.where("not open").union(strings)
-    return beside(numbered, repeats, _cut(schema.names, to_arrow_schema(schema)), schema, groups)
+    return beside(dealt, repeats, _cut(schema.names, to_arrow_schema(schema)), schema, groups)
 
 
 def repeated_string_digest(spark: SparkSession, folder: str) -> DataFrame:

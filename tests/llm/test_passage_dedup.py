@@ -59,3 +59,12 @@ def test_odd_tables(spark):
     got = {(r.doc_id, r.n_removed) for r in remove_repeated_passages(docs).collect()}
     assert got == {(1, 0), (None, 63), (2, 0)}
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("doc", [None, 7])
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark, doc):
+    # Texts made up for the test: one row repeats an earlier document, the other of equal length repeats nothing.
+    said, other = (" ".join(f"{w}{i}" for i in range(70)) for w in ("said", "else"))
+    docs = spark.createDataFrame([(1, said), (doc, said), (doc, other)], "doc_id long, text string").repartition(3)
+    got = sorted((r.n_removed, r.kept) for r in remove_repeated_passages(docs).collect())
+    assert got == [(0, other), (0, said), (70, "")]

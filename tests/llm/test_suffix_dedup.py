@@ -69,3 +69,12 @@ def test_odd_tables(spark):
     assert got == {(1, 0, 7), (None, len(text), 8), (2, 0, None)}
     empty = spark.createDataFrame([], T.StructType.fromJson(docs.schema.jsonValue()))
     assert remove_repeated_strings(empty).count() == 0
+
+
+@pytest.mark.parametrize("doc", [None, 7])
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark, doc):
+    # Texts made up for the test: one row repeats an earlier document, the other of equal length repeats nothing.
+    said, other = ("".join(f"{w}{i} " for i in range(40)) for w in ("said", "else"))
+    docs = spark.createDataFrame([(1, said), (doc, said), (doc, other)], "doc_id long, text string").repartition(3)
+    got = sorted((r.n_removed, bytes(r.kept).decode()) for r in remove_repeated_strings(docs).collect())
+    assert got == [(0, other), (0, said), (len(said), "")]
