@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmlytics.llm.common import read_documents, stored
 from filmlytics.llm.decontamination import without_contaminated
-from filmlytics.llm.near_dedup import near_duplicates
+from filmlytics.llm.near_dedup import without_near_duplicates
 from filmlytics.llm.packing import packed_sequences
 from filmlytics.llm.quality_classifier import LEAST_SCORE, learn_quality
 from filmlytics.llm.suffix_dedup import remove_repeated_strings
@@ -27,8 +27,7 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    others = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(others, docs["doc_id"].eqNullSafe(others["doc_id"]), "left_anti")
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

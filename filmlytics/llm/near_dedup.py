@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlytics.llm.common import Fingerprints, doc_ids, mix, read_documents, stored, whole, word_spans, word_symbols
+from filmlytics.llm.common import (Fingerprints, doc_ids, mix, numbered, read_documents, stored, whole, word_spans,
+                                   word_symbols)
 from filmlytics.llm.components import components
 from filmlytics.llm.tokens import text_bytes
 
@@ -41,7 +42,7 @@ _FACTORS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-_SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, " + ", ".join(
+_SIGNATURE = "_row long, doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, " + ", ".join(
     f"{p} long" for p in _PLANES)
 
 
@@ -88,18 +89,17 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum((size > 0) * BANDS)]), pa.int32()),
                                          pa.array(np.ascontiguousarray(bands.T).reshape(-1).view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc_ids(batch.column(0))), pa.array(size), *(pa.array(s.view(np.int64)) for s in sums), lists,
-             *(pa.array(p.view(np.int64)) for p in planes)],
-            ["doc_id", "n_shingles", "set_a", "set_b", "bands", *_PLANES])
+            [batch.column(2), pa.array(doc_ids(batch.column(0))), pa.array(size),
+             *(pa.array(s.view(np.int64)) for s in sums), lists, *(pa.array(p.view(np.int64)) for p in planes)],
+            ["_row", "doc_id", "n_shingles", "set_a", "set_b", "bands", *_PLANES])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shingles, borders = _shingles(batch.column(1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc_ids(batch.column(0))),
-             pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(shingles.view(np.int64)))],
-            ["doc_id", "shingles"])
+            [batch.column(2), pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(shingles.view(np.int64)))],
+            ["_row", "shingles"])
 
 
 def _corrected(differ):
@@ -160,7 +160,7 @@ def _with_mates(rows: pa.Table) -> pa.Table:
 def _block_links(rows: pa.Table) -> pa.Table:
     """Links between like documents, as many as it takes to join their groups."""
     met, links = _Meetings(rows), []
-    ids, group, sets = met.rows["doc_id"].to_numpy(), met.group, whole(met.rows["shingles"])
+    ids, group, sets = met.rows["_row"].to_numpy(), met.group, whole(met.rows["shingles"])
     borders, shingles = sets.offsets.to_numpy(), sets.values.to_numpy()
     size = np.diff(borders)
     for start, left, end in met:
@@ -185,21 +185,21 @@ def _block_links(rows: pa.Table) -> pa.Table:
 def _meet(rows: DataFrame, function: Callable, schema, sets: DataFrame | None = None) -> DataFrame:
     """Call ``function`` on whole meetings, about two blocks of them in each group of rows."""
     tasks = int(rows.agg(F.sum("n_shingles")).first()[0] or 0) // (2 * BLOCK_SHINGLES) + 1
-    rows = rows.join(sets, "doc_id") if sets else rows
+    rows = rows.join(sets, "_row") if sets else rows
     return rows.groupBy(F.pmod("meeting", F.lit(tasks))).applyInArrow(function, schema)
 
 
 def _links_across(sets: DataFrame, classes: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Links between the groups in each bucket of ``grouped`` (``bucket``, ``doc_id``,
+    """Links between the groups in each bucket of ``grouped`` (``bucket``, ``_row``,
     ``component``). A bucket's documents are dealt into blocks, and each two blocks meet: first
     with signatures alone, then those that may have a link with their full sets."""
-    grouped = grouped.join(classes.select("doc_id", "n_shingles", *_PLANES), "doc_id")
+    grouped = grouped.join(classes.select("_row", "n_shingles", *_PLANES), "_row")
     blocks = grouped.groupBy("bucket").agg(
         F.expr(f"int(sum(n_shingles) div {BLOCK_SHINGLES} + 1)").alias("blocks"))
     rows = (grouped.join(blocks, "bucket")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("_row"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("doc_id", "component", "n_shingles", *_PLANES,
+            .select("_row", "component", "n_shingles", *_PLANES,
                     F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
                     (F.col("block") > F.col("other")).cast("int").alias("side")))
     near = stored(_meet(stored(rows, "meetings"), _with_mates, rows.schema), "near_meetings")
@@ -208,14 +208,14 @@ def _links_across(sets: DataFrame, classes: DataFrame, grouped: DataFrame) -> Da
 
 def _confirmed(sets: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those pairs (a < b) whose full sets are alike enough."""
-    planes = signatures.select("doc_id", *_PLANES)
-    pairs = stored(pairs.join(planes.alias("x"), F.col("a") == F.col("x.doc_id"))
-                   .join(planes.alias("y"), F.col("b") == F.col("y.doc_id"))
+    planes = signatures.select("_row", *_PLANES)
+    pairs = stored(pairs.join(planes.alias("x"), F.col("a") == F.col("x._row"))
+                   .join(planes.alias("y"), F.col("b") == F.col("y._row"))
                    .where(estimate("x", "y") >= LEAST_ESTIMATE).select("a", "b"), "near_pairs")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     union = F.size("x.shingles") + F.size("y.shingles") - common
-    return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
-            .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
+    return (pairs.join(sets.alias("x"), F.col("a") == F.col("x._row"))
+            .join(sets.alias("y"), F.col("b") == F.col("y._row"))
             .where(100 * common >= SIMILARITY * union).select("a", "b"))
 
 
@@ -223,46 +223,60 @@ def _pair(x: str, y: str) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Groups of near-duplicates in ``docs`` (``doc_id``, ``text``; others are ignored).
-
-    Returns for each row: ``doc_id``, ``n_shingles`` (distinct), ``component_id`` (the
-    smallest id that links lead to, its own included) and ``kept`` (true for that document).
-    A null or blank text has no shingles and no links. A null id counts as the largest and is
-    given back as null. Rows that share an id count as one document, so all or none of them
-    are kept. An empty table gives an empty one.
-    """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), "text")
+def _groups(rows: DataFrame) -> DataFrame:
+    """``_row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of numbered rows."""
+    docs = rows.select("doc_id", "text", "_row")
     signatures = stored(docs.mapInArrow(_signatures, _SIGNATURE), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     classes = stored(signatures.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("doc_id"), *[F.min_by(c, "doc_id").alias(c) for c in ("bands", *_PLANES)]), "classes")
-    members = classes.select(F.explode("bands").alias("bucket"), "doc_id")
+        F.min("_row").alias("_row"), F.min(F.struct("doc_id", "_row")).alias("first"),
+        *[F.min_by(c, "_row").alias(c) for c in ("bands", *_PLANES)]), "classes")
+    members = classes.select(F.explode("bands").alias("bucket"), "_row")
     buckets = (members.groupBy("bucket").agg(F.count("*").alias("n"),
-                                             F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("centre"))
+                                             F.min_by("_row", F.xxhash64("_row", "bucket")).alias("centre"))
                .where("n > 1"))
     members = stored(members.join(buckets, "bucket"), "buckets")
-    sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-                  .mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle_sets")
-    links = stored(_confirmed(sets, classes, members.where("doc_id <> centre").select(*_pair("doc_id", "centre"))
+    sets = stored(docs.join(members.select("_row").distinct(), "_row", "left_semi").select(docs.columns)
+                  .mapInArrow(_sets, "_row long, shingles array<long>"), "shingle_sets")
+    links = stored(_confirmed(sets, classes, members.where("_row <> centre").select(*_pair("_row", "centre"))
                               .distinct()), "near_links")
     found = components(links)
 
-    grouped = (members.select("bucket", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    grouped = (members.select("bucket", "_row").join(found.withColumnRenamed("node", "_row"), "_row", "left")
+               .select("bucket", "_row", F.coalesce("component", "_row").alias("component")))
     mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
     grouped = stored(grouped.join(mixed, "bucket"), "mixed_buckets")
-    found = components(links.union(_links_across(sets, classes, grouped))).withColumnRenamed("node", "first")
-
-    groups = (classes.select(*same, F.col("doc_id").alias("first")).join(found, "first", "left")
-              .select(*same, F.coalesce("component", "first").alias("component_id")))
-    known = F.when(F.col("doc_id") < 2**63 - 1, F.col("doc_id"))
-    return (signatures.select("doc_id", *same).join(groups, same, "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select(known.alias("doc_id"), "n_shingles",
-                    F.when(F.col("component_id") < 2**63 - 1, F.col("component_id")).alias("component_id"),
-                    (F.col("doc_id") == F.col("component_id")).alias("kept")))
+    found = components(links.union(_links_across(sets, classes, grouped))).withColumnRenamed("node", "_row")
+
+    # Components are named by a row; the first document of all their classes stands for them.
+    joined = stored(classes.select(*same, "_row", "first").join(found, "_row", "left")
+                    .select(*same, "first", F.coalesce("component", "_row").alias("component")), "class_components")
+    leaders = joined.groupBy("component").agg(F.min("first").alias("leader"))
+    groups = joined.join(leaders, "component").select(*same, "leader")
+    known = lambda doc: F.when(doc < 2**63 - 1, doc)
+    return (signatures.select("_row", "doc_id", *same).join(groups, same, "left")
+            .select("_row", known(F.col("doc_id")).alias("doc_id"), "n_shingles",
+                    known(F.coalesce("leader.doc_id", "doc_id")).alias("component_id"),
+                    F.coalesce(F.col("leader._row") == F.col("_row"), F.lit(True)).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Groups of near-duplicates in ``docs`` (``doc_id``, ``text``; others are ignored).
+
+    Returns for each row: ``doc_id``, ``n_shingles`` (distinct), ``component_id`` (the
+    smallest id that links lead to, its own included) and ``kept`` (true for one row of each
+    group, which has that id). A null or blank text has no shingles and no links. A null id
+    counts as the largest and is given back as null. Rows that share an id are judged each by
+    its own text. An empty table gives an empty one.
+    """
+    return _groups(numbered(docs.select("doc_id", "text"))).drop("_row")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the row of each group of near-duplicates that is kept."""
+    rows = numbered(docs)
+    return rows.join(_groups(rows).where("not kept").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

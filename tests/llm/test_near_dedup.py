@@ -8,7 +8,7 @@ from itertools import combinations
 
 from filmlytics.llm import near_dedup
 from filmlytics.llm.components import components
-from filmlytics.llm.near_dedup import near_duplicate_groups, near_duplicates
+from filmlytics.llm.near_dedup import near_duplicate_groups, near_duplicates, without_near_duplicates
 
 
 def by_hand(rows):
@@ -66,9 +66,10 @@ def test_blocks_of_a_bucket_meet(spark, monkeypatch):
     want = by_hand(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs).collect()} == want
-    classes = docs.mapInArrow(near_dedup._signatures, near_dedup._SIGNATURE)
-    sets = docs.mapInArrow(near_dedup._sets, "doc_id long, shingles array<long>")
-    alone = docs.selectExpr("1L as bucket", "doc_id", "doc_id as component")
+    rows = docs.selectExpr("doc_id", "text", "doc_id as _row")
+    classes = rows.mapInArrow(near_dedup._signatures, near_dedup._SIGNATURE)
+    sets = rows.mapInArrow(near_dedup._sets, "_row long, shingles array<long>")
+    alone = rows.selectExpr("1L as bucket", "_row", "_row as component")
     found = {r.node: r.component for r in components(near_dedup._links_across(sets, classes, alone)).collect()}
     assert {d: found.get(d, d) for d in want} == {d: c for d, (_, c, _) in want.items()}
 
@@ -82,10 +83,20 @@ def test_odd_tables(spark):
     text = "a made up text of some words that stands here twice"
     docs = spark.createDataFrame([(1, text, 5), (1, text, 5), (None, text, 6), (2, None, None)],
                                  "doc_id long, text string, component_id int")
-    assert {tuple(r) for r in near_duplicates(docs).collect()} == {(1, 7, 1, True), (None, 7, 1, False), (2, 0, 2, True)}
+    got = sorted((tuple(r) for r in near_duplicates(docs).collect()), key=str)
+    assert got == [(1, 7, 1, False), (1, 7, 1, True), (2, 0, 2, True), (None, 7, 1, False)]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_alone(spark):
+    # Texts made up for the test: copies and texts of their own, with shared and missing ids.
+    a, b, c, d = (" ".join(f"{w}{i}" for i in range(30)) for w in "abcd")
+    docs = spark.createDataFrame([(5, a), (None, a), (None, b), (None, c), (None, c), (7, d), (7, d), (7, b), (3, a + " x")],
+                                 "doc_id long, text string").repartition(3)
+    kept = sorted((tuple(r) for r in without_near_duplicates(docs).collect()), key=str)
+    assert kept == [(3, a + " x"), (7, b), (7, d), (None, c)]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (101, 102), (7, 7)]
     got = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
