@@ -1,7 +1,7 @@
 """The language of a text, by n-gram filters that answer for all languages at once.
 
-One table of ``2 ** SLOTS`` language masks serves as a Bloom filter per language, sliced by
-bit: an n-gram sets its language's bit in ``HASHES`` slots, and the masks in these slots, ANDed,
+A table of ``2 ** SLOTS`` language masks, one for each 64 languages, serves as a Bloom filter per
+language, sliced by bit: an n-gram sets its language's bit in ``HASHES`` slots, and the masks in these slots, ANDed,
 name all languages that hold the n-gram. Over a text, each language's bits are counted and
 corrected for those that its filter sets by chance; the highest count decides.
 """
@@ -45,38 +45,42 @@ def _slots(grams: np.ndarray, k: int) -> np.ndarray:
     return (grams * _FACTORS[k] >> np.uint64(64 - SLOTS)).astype(np.int64)
 
 
+def _bit(masks: np.ndarray, i: int) -> np.ndarray:
+    return masks >> masks.dtype.type(i) & masks.dtype.type(1)
+
+
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Up to 64 languages, most frequent first, and the table of masks."""
+    """Languages, most frequent first, and a table of masks for each 64 of them."""
 
     languages: list[str]
-    masks: np.ndarray
+    masks: list[np.ndarray]
 
     @staticmethod
     def build(languages: list[str], grams: list[np.ndarray]) -> LanguageFilters:
         kind = np.uint8 if len(languages) <= 8 else np.uint64
-        masks = np.zeros(1 << SLOTS, kind)
-        for bit, known in enumerate(grams):
+        masks = [np.zeros(1 << SLOTS, kind) for _ in range(0, len(languages), 64)]
+        for i, known in enumerate(grams):
             for k in range(HASHES):
-                np.bitwise_or.at(masks, _slots(known, k), kind(1 << bit))
+                np.bitwise_or.at(masks[i // 64], _slots(known, k), kind(1 << i % 64))
         return LanguageFilters(languages, masks)
 
     def by_chance(self) -> np.ndarray:
         """How often each language's filter holds an n-gram it has not seen."""
-        return np.array([np.mean(self.masks >> self.masks.dtype.type(i) & 1) ** HASHES for i in range(len(self.languages))])
+        return np.array([np.mean(_bit(self.masks[i // 64], i % 64)) ** HASHES for i in range(len(self.languages))])
 
     def counts(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """N-grams of each text, and how many of them each language holds."""
         found = np.zeros((len(borders) - 1, len(self.languages)))
         for at in range(0, len(data), BLOCK):
             grams = _grams(data[at:at + BLOCK + GRAM - 1])
-            held = self.masks[_slots(grams, 0)]
-            for k in range(1, HASHES):
-                held &= self.masks[_slots(grams, k)]
+            slots = [_slots(grams, k) for k in range(HASHES)]
             # Those that start in a text and end in it.
             low, high = (np.clip(x - at, 0, len(grams)) for x in (borders[:-1], np.maximum(borders[1:] - GRAM + 1, borders[:-1])))
             for i in range(len(self.languages)):
-                sums = np.concatenate([[0], np.cumsum(held >> held.dtype.type(i) & 1, dtype=np.int64)])
+                if i % 64 == 0:
+                    held = np.bitwise_and.reduce([self.masks[i // 64][s] for s in slots])
+                sums = np.concatenate([[0], np.cumsum(_bit(held, i % 64), dtype=np.int64)])
                 found[:, i] += sums[high] - sums[low]
         return np.maximum(np.diff(borders) - GRAM + 1, 0), found
 
@@ -116,7 +120,7 @@ def learn_languages(texts: DataFrame) -> LanguageFilters:
     most = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = (counts.withColumn("_n", F.row_number().over(most)).where(F.col("_n") <= LEARNED_GRAMS)
             .groupBy("lang").agg(F.sum("n").alias("n"), F.collect_list("gram").alias("grams"))
-            .orderBy(F.desc("n"), "lang").limit(64).collect())
+            .orderBy(F.desc("n"), "lang").collect())
     return LanguageFilters.build([r.lang for r in rows], [np.array(r.grams, np.int64).view(np.uint64) for r in rows])
 
 

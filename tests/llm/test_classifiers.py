@@ -28,6 +28,16 @@ def test_odd_texts_and_columns(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    # Made-up languages, each with words of its own and fewer of them than the one before.
+    rnd = random.Random(2)
+    words = {f"l{i:03}": ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(20)] for i in range(135)}
+    learned = [(" ".join(w * (1 + (134 - i) // 20)), lang) for i, (lang, w) in enumerate(words.items())]
+    filters = learn_languages(spark.createDataFrame(learned, "text string, lang string"))
+    docs = spark.createDataFrame([(lang, " ".join(w[3:15])) for lang, w in words.items()], "lang string, text string")
+    assert [r.lang for r in predict_languages(docs, filters).collect() if r.lang != r.lang_pred] == []
+
+
 def test_quality_of_unseen_texts(spark, small):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{small}/labels.parquet").collect()}
     got = [r for r in document_quality(spark, small).collect() if r.held_out and r.doc_id in labels]
