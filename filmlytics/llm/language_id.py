@@ -109,13 +109,21 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(n, pa.int64())], ["lang", "gram", "n"])
 
 
+def _sample(texts: DataFrame) -> DataFrame:
+    """``LEARNED_TEXTS`` different texts of each language, those with the smallest hashes. Only
+    hashes are ranked, first in parts of a language, so that no task gets all of a language."""
+    texts = texts.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("_key"))
+    keys = texts.select("lang", "_key").distinct()
+    for part in (["lang", F.pmod("_key", F.lit(64))], ["lang"]):
+        some = Window.partitionBy(*part).orderBy("_key")
+        keys = keys.withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= LEARNED_TEXTS).drop("_n")
+    return texts.join(keys, ["lang", "_key"]).dropDuplicates(["lang", "_key"]).select("text", "lang")
+
+
 def learn_languages(texts: DataFrame) -> LanguageFilters:
-    """Learn from ``text`` and ``lang``, from up to ``LEARNED_TEXTS`` texts of each language;
-    rows without either are left out. Without any rows, no language is known."""
-    some = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (texts.where("text is not null and lang is not null").select("text", "lang")
-              .withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= LEARNED_TEXTS).select("text", "lang"))
-    counts = stored(sample.mapInArrow(_count_grams, "lang string, gram long, n long")
+    """Learn from ``text`` and ``lang``, from up to ``LEARNED_TEXTS`` different texts of each
+    language; rows without either are left out. Without any rows, no language is known."""
+    counts = stored(_sample(texts).mapInArrow(_count_grams, "lang string, gram long, n long")
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language_grams")
     most = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = (counts.withColumn("_n", F.row_number().over(most)).where(F.col("_n") <= LEARNED_GRAMS)

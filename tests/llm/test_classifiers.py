@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from filmlytics.llm import language_id, quality_classifier
 from filmlytics.llm.language_id import document_languages, learn_languages, predict_languages
 from filmlytics.llm.quality_classifier import document_quality, learn_quality, with_quality
 
@@ -38,6 +39,14 @@ def test_more_languages_than_a_mask_has_bits(spark):
     assert [r.lang for r in predict_languages(docs, filters).collect() if r.lang != r.lang_pred] == []
 
 
+def test_copies_do_not_fill_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "LEARNED_TEXTS", 5)
+    texts = spark.range(400).selectExpr("concat('text ', id % 20) as text", "if(id % 20 < 16, 'en', 'de') as lang")
+    got = [tuple(r) for r in language_id._sample(texts).collect()]
+    first = texts.distinct().orderBy(F.xxhash64("text")).collect()
+    assert sorted(got) == sorted(tuple(r) for lang in ("en", "de") for r in [r for r in first if r.lang == lang][:5])
+
+
 def test_quality_of_unseen_texts(spark, small):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{small}/labels.parquet").collect()}
     got = [r for r in document_quality(spark, small).collect() if r.held_out and r.doc_id in labels]
@@ -55,3 +64,15 @@ def test_quality_of_odd_texts(spark):
     assert good > 0.8 and bad < 0.2 and rest[0] == rest[1]
     same = with_quality(docs, learn_quality(learned.where("quality = 1"))).agg(F.min("score")).first()[0]
     assert same > 0.9 and with_quality(docs, learn_quality(learned.limit(0))).first().score == 0.5
+
+
+def test_copies_do_not_fill_the_quality_sample(spark, monkeypatch):
+    # Made-up texts: bad ones carry symbols. The one that is sampled first has many copies.
+    monkeypatch.setattr(quality_classifier, "LEARNED_TEXTS", 60)
+    rnd = random.Random(4)
+    rows = [(" ".join(rnd.choice(["ab", "cd", "ef"]) + "#$" * (i % 2) for _ in range(30)), 1 - i % 2) for i in range(80)]
+    learned = spark.createDataFrame(rows, "text string, quality int")
+    first = learned.orderBy(F.xxhash64("text")).limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(90)))).drop("n")
+    docs = spark.createDataFrame([("ab cd ef " * 9,), ("ab#$ cd#$ " * 9,)], "text string")
+    good, bad = (r.score for r in with_quality(docs, learn_quality(learned.union(first))).collect())
+    assert good > 0.8 and bad < 0.2
