@@ -108,7 +108,8 @@ def learn_quality(labelled: DataFrame) -> RuleEnsemble:
     """
     rows = labelled.where("quality is not null").select(statistics("text").alias("s"), F.col("quality").cast("double").alias("label"),
                                                         F.xxhash64("text").alias("_order"))
-    rows = stored(rows.orderBy("_order", "label").limit(LEARNED_TEXTS).drop("_order"), "labelled_statistics")
+    # Copies of a text count once, so that they can't fill the sample.
+    rows = stored(rows.dropDuplicates(["_order", "label"]).orderBy("_order", "label").limit(LEARNED_TEXTS).drop("_order"), "labelled_statistics")
     n, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, n):
         from math import log
