@@ -174,10 +174,11 @@ _WORD = np.ones(256, bool)
 _WORD[[9, 10, 11, 12, 13, 32]] = False
 
 
-def word_spans(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of all words (runs without white space from U+0009 to U+000D or
-    U+0020) of texts that lie end to end, and how many words lie before each border."""
-    inside = _WORD[data]
+def word_spans(data: np.ndarray, borders: np.ndarray, letters: np.ndarray = _WORD) -> tuple[np.ndarray, ...]:
+    """Start and end byte of all words of texts that lie end to end, and how many words lie
+    before each border. Words are runs of bytes that ``letters`` marks, by default those without
+    white space from U+0009 to U+000D or U+0020."""
+    inside = letters[data]
     start, end = inside.copy(), np.zeros(len(data) + 1, bool)
     start[1:] &= ~inside[:-1]
     end[1:] = inside
