@@ -31,6 +31,15 @@ def read_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame
     return docs.select(*columns) if columns else docs
 
 
+def item_parts(items: DataFrame, characters: int) -> Iterator[list[tuple[int | None, str]]]:
+    """``item_id`` and ``text`` of a test set, in parts of about so many characters; so each part
+    fits into a task, however large the set is. Texts that share an id are in one part."""
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
+    parts = int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // characters + 1
+    for part in range(parts):
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()]
+
+
 @contextmanager
 def step_settings(spark: SparkSession) -> Iterator[None]:
     """Session settings for one step, put back afterwards."""
