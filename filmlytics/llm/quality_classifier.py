@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from filmlytics.llm.common import read_documents, stored
 from filmlytics.llm.language_id import held_out
+from filmlytics.llm.samples import labelled_texts
 from filmlytics.sources.tables import read_table
 
 # Labelled texts that are learned from, at most.
@@ -136,7 +137,6 @@ def with_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents of a folder, learned from the labels of four fifths of them."""
     docs = read_documents(spark, folder, "doc_id", "text").withColumn("held_out", held_out("doc_id", 5, 0))
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    ensemble = learn_quality(docs.where("not held_out").join(labels, "doc_id"))
+    ensemble = learn_quality(labelled_texts(docs.where("not held_out"), read_table(spark, folder, "labels"), "quality", LEARNED_TEXTS))
     return with_quality(docs, ensemble).select(
         "doc_id", "held_out", "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
