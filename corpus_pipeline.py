@@ -13,15 +13,15 @@ from filmlytics.llm.common import read_documents, stored
 from filmlytics.llm.decontamination import without_contaminated
 from filmlytics.llm.near_dedup import without_near_duplicates
 from filmlytics.llm.packing import packed_sequences
-from filmlytics.llm.quality_classifier import LEAST_SCORE, learn_quality
+from filmlytics.llm.quality_classifier import LEARNED_TEXTS, LEAST_SCORE, learn_quality
+from filmlytics.llm.samples import labelled_texts
 from filmlytics.llm.suffix_dedup import remove_repeated_strings
 from filmlytics.sources.tables import read_table
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality classifier, learned from the folder's labels, accepts."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    ensemble = learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    ensemble = learn_quality(labelled_texts(docs, read_table(spark, sf_dir, "labels"), "quality", LEARNED_TEXTS))
     return docs.where(ensemble.score("text") >= LEAST_SCORE)
 
 
