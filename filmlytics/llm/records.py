@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlytics.llm.common import read_documents, stored
-from filmlytics.llm.tokens import encoder, vocabulary_path, with_end
+from filmlytics.llm.tokens import encoder, id_width, vocabulary_path, with_end
 from filmlytics.session import fresh_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -98,7 +98,7 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str | None = None) -
     row per file: ``part``, ``width`` (bytes per id), ``n_records``, ``n_ids``.
     """
     path = vocabulary or vocabulary_path(VOCABULARY)
-    width = 2 if encoder(path).size <= 1 << 16 else 4
+    width = id_width(path)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_NO_ID)))
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange(max(1, docs.rdd.getNumPartitions()), key).sortWithinPartitions(key))

@@ -121,6 +121,11 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def id_width(path: str) -> int:
+    """In how many bytes the ids of a vocabulary fit, 2 or 4."""
+    return 2 if encoder(path).size <= 1 << 16 else 4
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
