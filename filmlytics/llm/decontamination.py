@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlytics.llm.common import read_documents
+from filmlytics.llm.common import item_parts, read_documents
 from filmlytics.sources.tables import read_table
 
 # Edits allowed, as a share of an item's characters.
 EDITS = 0.05
-# Shorter items turn up in texts by chance and are not searched for.
+# Shorter items, which would turn up inside other words by chance, count only without edits and
+# between word borders.
 SHORTEST = 25
 # Characters of test items that one pass over the documents searches for; larger test sets
 # take several passes.
@@ -58,7 +59,7 @@ class ItemSearch:
     def __init__(self, items: tuple[tuple[int, str], ...]):
         import ahocorasick
 
-        self._items = [(i, t, int(len(t) * EDITS)) for i, t in ((i, normal(t)) for i, t in items) if len(t) >= SHORTEST]
+        self._items = [(i, t, int(len(t) * EDITS) if len(t) >= SHORTEST else 0) for i, t in ((i, normal(t)) for i, t in items) if t]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self._items):
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
@@ -71,21 +72,25 @@ class ItemSearch:
             self._pieces.make_automaton()
 
     def find(self, text: str | None) -> dict[int, int]:
-        """Ids of the items that ``text`` holds, each with the edits in the place found first."""
+        """Ids of the items that the whole ``text`` holds, each with the edits in its closest place."""
         text, found, tried = normal(text), {}, set()
-        if not self._items or len(text) < SHORTEST // 2:
+        if not self._items or not text:
             return found
         for end, (size, places) in self._pieces.iter(text):
             for n, offset in places:
                 item, pattern, edits = self._items[n]
                 start = end + 1 - size - offset
-                if item in found or (n, start) in tried:
+                if found.get(item) == 0 or (n, start) in tried:
+                    continue
+                if len(pattern) < SHORTEST:
+                    if not text[max(0, start - 1):start].isalnum() and not text[end + 1:end + 2].isalnum():
+                        found[item] = 0
                     continue
                 tried.add((n, start))
                 around = text[max(0, start - edits):start + len(pattern) + edits]
                 distance = 0 if pattern in around else distance_within(pattern, around, edits)
                 if distance is not None:
-                    found[item] = distance
+                    found[item] = min(distance, found.get(item, distance))
         return found
 
 
@@ -97,11 +102,8 @@ def _search(items: tuple[tuple[int, str], ...]) -> ItemSearch:
 
 def _passes(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     """The test items, in parts of bounded size."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
-    parts = int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEMS_AT_ONCE + 1
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        yield tuple(sorted({(-1 if r.item_id is None else r.item_id, r.text) for r in rows}))
+    for rows in item_parts(benchmark, ITEMS_AT_ONCE):
+        yield tuple(sorted({(-1 if item is None else item, text) for item, text in rows}))
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -113,9 +115,10 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     def search(items):
         def function(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = _search(items.value)
             for batch in batches:
                 rows = [(doc, *hit) for doc, text in zip(*(c.to_pylist() for c in batch.columns))
-                        for hit in _search(items.value).find(text).items()]
+                        for hit in found.find(text).items()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)],
                                                  ["doc_id", "item_id", "n_edits"])
         return function
@@ -134,9 +137,9 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def clean(items):
         def function(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = _search(items.value)
             for batch in batches:
-                yield batch.filter(pa.array([not _search(items.value).find(t) for t in batch.column(place).to_pylist()],
-                                            pa.bool_()))
+                yield batch.filter(pa.array([not found.find(t) for t in batch.column(place).to_pylist()], pa.bool_()))
         return function
 
     for items in _passes(benchmark):

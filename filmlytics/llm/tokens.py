@@ -53,7 +53,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
-        self._library.encode_special_tokens = True
         vocabulary = self._library.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self._width = np.zeros(self.size, np.int64)

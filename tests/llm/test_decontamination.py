@@ -39,6 +39,23 @@ def test_edited_items_are_found_and_others_are_not():
         assert not search.find(text(3000))
 
 
+def test_short_items_count_between_word_borders():
+    # Items of 1 to 24 characters, made up for the test.
+    for size in range(1, 25):
+        item = "xq zw vk jx qz kv wx zq jk"[:size].strip()
+        search = ItemSearch(((1, item.upper()),))
+        assert search.find(f"so, {item}.") == search.find(item) == search.find(f"a{item}b {item}") == {1: 0}
+        assert search.find(f"a{item}") == search.find(f"{item}b") == search.find("so it is") == {}
+
+
+def test_the_closest_place_counts():
+    item = "a sentence that was made up as an item of this very test, long enough for edits"
+    near = item.replace("sentence", "sentance")
+    search = ItemSearch(((1, item),))
+    assert search.find(near) == {1: 1} and search.find(f"{near} and {item}") == {1: 0}
+    assert search.find("filler " * 400_000 + item) == {1: 0}
+
+
 def test_leaks_of_a_folder(spark, small):
     norm = lambda t: " ".join((t or "").lower().split())
     items = [(r.item_id, norm(r.text)) for r in spark.read.parquet(f"{small}/benchmark.parquet").collect()]

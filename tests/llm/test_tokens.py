@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from filmlytics.llm import packing, records
 from filmlytics.llm.tokens import TextEncoder, vocabulary_path
@@ -19,7 +20,7 @@ MARKS = ["a", "b", " ", "  ", "'", "'s", "s", "\n", ".", ",", "!", "É", "é", "
 
 
 def encoded(name, text, end=0):
-    library = TextEncoder(vocabulary_path(name))._library
+    library = Tokenizer.from_file(vocabulary_path(name))
     return [e.ids + [end] for e in library.encode_batch([t or "" for t in text], add_special_tokens=False)]
 
 
