@@ -9,6 +9,7 @@ source version into the session's shared checkpoint folder.
 from __future__ import annotations
 
 import threading
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -351,35 +352,66 @@ def _fold_setup(spark, folder):
     return rows, tuning.fold_matrix(state, fitting, folds)
 
 
-def cross_validate_params(spark, folder):
-    """Five-fold cross-validation of the boosted model's default parameters."""
-    _, matrix = _fold_setup(spark, folder)
+def _fold_store(spark, folder):
+    """Finished folds of all searches over the current export."""
+    return tuning.FoldStore(spark, model_path(spark, folder, "folds"))
+
+
+@contextmanager
+def _matrix(spark, folder):
+    rows, matrix = _fold_setup(spark, folder)
     try:
-        rows = tuning.cross_validate(matrix)
+        yield rows, matrix
     finally:
         matrix.unpersist()
+
+
+def _cross_validated(spark, folder, params):
+    with _matrix(spark, folder) as (_, matrix):
+        rows = tuning.cross_validate(matrix, params, store=_fold_store(spark, folder))
     return spark.createDataFrame(rows, "fold int, rmse double, running_mean double")
 
 
+def cross_validate_params(spark, folder):
+    """Five-fold cross-validation of the boosted model's default parameters."""
+    return _cross_validated(spark, folder, None)
+
+
+def cross_validate_small_boosting(spark, folder):
+    """Five-fold cross-validation of a boosted model with ten trees of depth three."""
+    return _cross_validated(spark, folder, {"n_estimators": 10, "max_depth": 3, "learning_rate": 0.3})
+
+
 def broad_param_search(spark, folder):
     """Phase one of tuning over the broad space."""
-    _, matrix = _fold_setup(spark, folder)
-    try:
-        result = tuning.search(matrix, tuning.phase_one_space(),
-                               tuning.PHASE_ONE_TRIALS)
-    finally:
-        matrix.unpersist()
-    return tuning.trials_frame(spark, result)
+    with _matrix(spark, folder) as (_, matrix):
+        return tuning.trials_frame(spark, tuning.search(matrix, tuning.phase_one_space(), tuning.PHASE_ONE_TRIALS,
+                                                        store=_fold_store(spark, folder)))
+
+
+# Trials of the searches with few trees: two rounds, so that the second one can be pruned.
+SMALL_TRIALS, SMALL_TRIALS_AFTER = 10, 5
+
+
+def small_param_search(spark, folder):
+    """Phase one of tuning over a space of few and shallow trees, with median pruning."""
+    with _matrix(spark, folder) as (_, matrix):
+        return tuning.trials_frame(spark, tuning.search(matrix, tuning.small_space(), SMALL_TRIALS, store=_fold_store(spark, folder)))
+
+
+def tune_small_boosting(spark, folder):
+    """Both phases of tuning with few and shallow trees; the model is saved apart from the others."""
+    with _matrix(spark, folder) as (rows, matrix):
+        return tuning.two_phase_tune(spark, matrix, rows, model_path(spark, folder, "small_boosting"), SMALL_TRIALS,
+                                     SMALL_TRIALS_AFTER, space=tuning.small_space(), box=tuning.small_box,
+                                     store=_fold_store(spark, folder))
 
 
 def tune_boosted_trees(spark, folder):
     """Two-phase search, refit of the chosen parameters on all training films, save."""
-    rows, matrix = _fold_setup(spark, folder)
-    try:
-        table = tuning.two_phase_tune(spark, matrix, rows, model_path(spark, folder, "tuned_boosting"))
-    finally:
-        matrix.unpersist()
-    return table
+    with _matrix(spark, folder) as (rows, matrix):
+        return tuning.two_phase_tune(spark, matrix, rows, model_path(spark, folder, "tuned_boosting"),
+                                     store=_fold_store(spark, folder))
 
 
 def saved_models(spark, folder, names=tuple(training.MODEL_NAMES)) -> dict[str, str]:
@@ -440,6 +472,38 @@ def score_rating_requests(spark, folder):
         dataset_folder(spark, folder, "scoring", "quarantine"))
 
 
+def forest_request_scores(spark, folder):
+    """Score every valid request with the saved forest, whichever model it names; quarantine the others."""
+    from filmlytics.ml.models import RatingModel
+    model = RatingModel.load(spark, saved_models(spark, folder, ["random_forest"])["random_forest"])
+    asked = rating_requests(spark, folder).withColumn("model_name", F.lit("random_forest"))
+    return jobs.score_requests_job(spark, asked, {"random_forest": model}, dataset_folder(spark, folder, "forest_scoring", "scores"),
+                                   dataset_folder(spark, folder, "forest_scoring", "quarantine"))
+
+
+def rate_unrated_films(spark, folder):
+    """Predict the rating of every film that has none with the saved forest."""
+    from filmlytics.ml.models import RatingModel
+    model = RatingModel.load(spark, saved_models(spark, folder, ["random_forest"])["random_forest"])
+    return scoring.rate_films(clean_films(spark, folder).where("user_rating is null"), model)
+
+
+def compare_models(spark, folder):
+    """Hold-out errors of the saved forest and the saved boosted model, side by side."""
+    return training.evaluate_saved_models(spark, _training(spark, folder),
+                                          saved_models(spark, folder, ["random_forest", "boosted_trees"]))
+
+
+def explain_predictions(spark, folder):
+    """What each feature contributes to the saved boosted model's prediction of every hold-out film."""
+    from filmlytics.ml import explain
+    from filmlytics.ml.models import RatingModel
+    path = saved_models(spark, folder, ["boosted_trees"])["boosted_trees"]
+    model = RatingModel.load(spark, path)
+    _, _, holdout = training.split_sides(_training(spark, folder))
+    return explain.explain_films(holdout, model, explain.load_trees(spark, path, model))
+
+
 def request_prediction_mix(spark, folder):
     return scoring.prediction_mix(score_rating_requests(spark, folder))
 
