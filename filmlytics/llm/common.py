@@ -83,6 +83,17 @@ def numbered(docs: DataFrame) -> DataFrame:
     return rows.withColumn("_row", place * parts + part)
 
 
+def with_rest(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``rest``: all other columns in one, so that no name of theirs clashes."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("rest"))
+
+
+def without_rest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that ``with_rest`` was given, in their order."""
+    return rows.select(*[c if c in ("doc_id", "text") else F.col(f"rest.`{c}`").alias(c) for c in columns])
+
+
 def group_of(row: str, groups: int) -> Column:
     """The group of a row, for arrays of row numbers ``rows % groups``."""
     return F.pmod(row, F.lit(groups)).cast("int")

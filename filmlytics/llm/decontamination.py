@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlytics.llm.common import item_parts, read_documents
+from filmlytics.llm.common import item_parts, read_documents, with_rest, without_rest
 from filmlytics.sources.tables import read_table
 
 # Edits allowed, as a share of an item's characters.
@@ -133,18 +133,18 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text holds no test item."""
-    place = docs.columns.index("text")
+    rows = with_rest(docs)
 
     def clean(items):
         def function(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = _search(items.value)
             for batch in batches:
-                yield batch.filter(pa.array([not found.find(t) for t in batch.column(place).to_pylist()], pa.bool_()))
+                yield batch.filter(pa.array([not found.find(t) for t in batch.column(1).to_pylist()], pa.bool_()))
         return function
 
     for items in _passes(benchmark):
-        docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(items)), docs.schema)
-    return docs
+        rows = rows.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(items)), rows.schema)
+    return without_rest(rows, docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlytics.llm.common import (Fingerprints, doc_ids, mix, numbered, read_documents, stored, whole, word_spans,
-                                   word_symbols)
+from filmlytics.llm.common import (Fingerprints, doc_ids, mix, numbered, read_documents, stored, whole, with_rest,
+                                   without_rest, word_spans, word_symbols)
 from filmlytics.llm.components import components
 from filmlytics.llm.tokens import text_bytes
 
@@ -275,8 +275,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with only the row of each group of near-duplicates that is kept."""
-    rows = numbered(docs)
-    return rows.join(_groups(rows).where("not kept").select("_row"), "_row", "left_anti").select(docs.columns)
+    rows = numbered(with_rest(docs))
+    return without_rest(rows.join(_groups(rows).where("not kept").select("_row"), "_row", "left_anti"), docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

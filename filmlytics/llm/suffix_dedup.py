@@ -21,16 +21,18 @@ documents share reaches a bucket once per task, not once per document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmlytics.llm.common import (BLOCK, BYTE_SYMBOLS, Fingerprints, beside, covered, doc_ids, document_groups,
-                                   group_of, located, mix, numbered, read_documents, stored, stretches, whole)
+                                   group_of, located, mix, numbered, read_documents, stored, stretches, whole, with_rest,
+                                   without_rest)
 from filmlytics.llm.tokens import text_bytes
 
 LENGTH, GRAM = 50, 25
@@ -180,12 +182,17 @@ def _refine(groups: int, last: bool):
     return function
 
 
+def _gone(docs: pa.Table, notes: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where each text starts, and which bytes go."""
+    row, start, count = _unpacked(notes)
+    data, borders = text_bytes(whole(docs.column("text")))
+    first = borders[located(docs.column("_row"), row)] + start
+    return data, borders, covered(first, first + count + LENGTH - 1, len(data))
+
+
 def _cut(columns: list[str], schema: pa.Schema):
     def function(docs: pa.Table, notes: pa.Table) -> pa.Table:
-        row, start, count = _unpacked(notes)
-        data, borders = text_bytes(whole(docs.column("text")))
-        first = borders[located(docs.column("_row"), row)] + start
-        gone = covered(first, first + count + LENGTH - 1, len(data))
+        data, borders, gone = _gone(docs, notes)
         before = np.concatenate([[0], np.cumsum(gone)])
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -200,16 +207,20 @@ def _cut(columns: list[str], schema: pa.Schema):
     return function
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
-    """Cut from each text the bytes of strings that start in a document with a smaller id.
+def _cut_texts(columns: list[str], schema: pa.Schema):
+    """The texts without what goes; so goes a character of which a part does."""
+    def function(docs: pa.Table, notes: pa.Table) -> pa.Table:
+        data, borders, gone = _gone(docs, notes)
+        left = borders - np.concatenate([[0], np.cumsum(gone)])[borders]
+        changed, kept = np.diff(left) < np.diff(borders), data[~gone].tobytes()
+        cut = [kept[a:b].decode(errors="ignore") for a, b in zip(left[:-1][changed].tolist(), left[1:][changed].tolist())]
+        text = pc.replace_with_mask(whole(docs.column("text")), pa.array(changed), pa.array(cut, docs.schema.field("text").type))
+        return pa.table([text if c == "text" else docs.column(c) for c in columns], names=columns).cast(schema)
+    return function
 
-    ``docs`` has ``doc_id`` and ``text``. Returns its columns with ``n_bytes`` (of the whole
-    text), ``n_removed``, ``n_spans`` (runs removed) and ``kept`` (the other bytes; a cut may
-    fall inside a character); columns of ``docs`` with these names are replaced. Strings are
-    judged on the texts as given. A null or short text stays as it is and counts as empty if
-    null. A null id counts as the largest. Rows that share an id do not count as earlier
-    than each other; an empty table gives an empty one.
-    """
+
+def _without_repeats(docs: DataFrame, cut: Callable, schema: T.StructType) -> DataFrame:
+    """Find what earlier documents hold and let ``cut`` make rows of ``schema`` from it."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
     rows = numbered(docs)
@@ -220,11 +231,29 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     strings = beside(dealt.select("_group", "_row", "doc_id", "text"), notes.where("open"), _find_strings(buckets, groups),
                      _PACKED, groups)
     strings = stored(strings.groupBy("open", "_group").applyInArrow(_refine(groups, True), _PACKED), "strings")
+    repeats = notes.where("not open").union(strings)
+    return beside(dealt, repeats, cut(schema.names, to_arrow_schema(schema)), schema, groups)
+
+
+def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+    """Cut from each text the bytes of strings that start in a document with a smaller id.
+
+    ``docs`` has ``doc_id`` and ``text``. Returns its columns with ``n_bytes`` (of the whole
+    text), ``n_removed``, ``n_spans`` (runs removed) and ``kept`` (the other bytes; a cut may
+    fall inside a character); columns of ``docs`` with these names are replaced. Strings are
+    judged on the texts as given. A null or short text stays as it is and counts as empty if
+    null. A null id counts as the largest. Rows that share an id do not count as earlier
+    than each other; an empty table gives an empty one.
+    """
     added = T.StructType([T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
                          + [T.StructField("kept", T.BinaryType())])
-    schema = T.StructType([f for f in docs.schema.fields if f.name not in added.names] + added.fields)
-    repeats = notes.where("not open").union(strings)
-    return beside(dealt, repeats, _cut(schema.names, to_arrow_schema(schema)), schema, groups)
+    return _without_repeats(docs, _cut, T.StructType([f for f in docs.schema.fields if f.name not in added.names] + added.fields))
+
+
+def cut_repeated_strings(docs: DataFrame) -> DataFrame:
+    """``docs`` with the same cuts made in ``text``; all other columns stay as they are."""
+    rows = with_rest(docs)
+    return without_rest(_without_repeats(rows, _cut_texts, rows.schema), docs.columns)
 
 
 def repeated_string_digest(spark: SparkSession, folder: str) -> DataFrame:
