@@ -1,7 +1,10 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage gets what the one before it kept, and its result is stored before the next
-starts. All but the last return the columns of ``documents``.
+starts. All but the last return the columns of ``documents``, and further ones unchanged.
+
+Null and empty texts stay documents until a stage rejects them. Of repeated rows one stays, as of
+all near-duplicates; rows without an id are told apart. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from filmlytics.llm.near_dedup import without_near_duplicates
 from filmlytics.llm.packing import packed_sequences
 from filmlytics.llm.quality_classifier import LEARNED_TEXTS, LEAST_SCORE, learn_quality
 from filmlytics.llm.samples import labelled_texts
-from filmlytics.llm.suffix_dedup import remove_repeated_strings
+from filmlytics.llm.suffix_dedup import cut_repeated_strings
 from filmlytics.sources.tables import read_table
 
 
@@ -30,12 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return without_near_duplicates(docs)
 
 
-def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def cut_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long strings that earlier documents hold. A character that a cut splits goes too."""
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    whole = F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))
-    return (remove_repeated_strings(docs).withColumn("text", whole)
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    cut = cut_repeated_strings(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality classifier", drop_bad_quality),
     ("near-duplicates", drop_near_duplicates),
-    ("repeated strings", cut_repeated_strings),
+    ("repeated strings", cut_strings),
     ("benchmark decontamination", drop_contaminated),
     ("packing", pack),
 ]
