@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -105,6 +106,15 @@ def beside(docs: DataFrame, notes: DataFrame, function: Callable, schema, groups
     return docs.groupBy("_group").cogroup(notes.groupBy("_group")).applyInArrow(function, schema)
 
 
+def give_back_memory() -> None:
+    """Return what a finished task has freed to the system. Python workers live on between tasks,
+    beside an executor's own memory, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def doc_ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Document ids; null counts as the largest."""
     return column.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False) \

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmlytics.llm.common import read_documents, stored
+from filmlytics.llm.common import give_back_memory, read_documents, stored
 from filmlytics.llm.tokens import encoder, id_width, vocabulary_path, with_end
 
 CAPACITY = 2048
@@ -208,6 +208,8 @@ def _tokenized(vocabulary: str, width: int):
                 [batch.column(0).cast(pa.int64()).take(pa.array(text)), pa.array(piece, pa.int32()),
                  pa.array(piece * CAPACITY, pa.int64()), pa.array(length, pa.int32()), pa.array([part] * len(cuts), pa.int32()),
                  pa.array(nth), pa.array(crc, pa.int64()), data.cast(pa.binary())], [f.split()[0] for f in _PIECES.split(", ")])
+            del batch, ids, wide, data
+        give_back_memory()
     return function
 
 
