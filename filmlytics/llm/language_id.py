@@ -1,6 +1,6 @@
 """The language of a text, by n-gram filters that answer for all languages at once.
 
-A table of ``2 ** SLOTS`` language masks, one for each 64 languages, serves as a Bloom filter per
+A table of language masks, one for each 64 languages, serves as a Bloom filter per
 language, sliced by bit: an n-gram sets its language's bit in ``HASHES`` slots, and the masks in these slots, ANDed,
 name all languages that hold the n-gram. Over a text, each language's bits are counted and
 corrected for those that its filter sets by chance; the highest count decides.
@@ -20,9 +20,16 @@ from filmlytics.llm.common import BLOCK, mix, read_documents, stored
 from filmlytics.llm.tokens import text_bytes
 
 GRAM = 5  # bytes
-SLOTS, HASHES = 20, 3
-# Texts of each language that are learned from, and n-grams kept of each (the most frequent).
-LEARNED_TEXTS, LEARNED_GRAMS = 3000, 30_000
+HASHES = 3
+# Slots of the table for each n-gram of the language that has most.
+ROOM = 8
+# Texts of each language that are learned from.
+LEARNED_TEXTS = 3000
+# An n-gram counts for a language unless another one has it so many times as often: passages in
+# foreign languages are not learned.
+FOREIGN = 10
+# Chosen texts whose hashes go to every task; beyond, texts are shuffled to them.
+FEW = 300_000
 UNKNOWN = "und"
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -41,8 +48,9 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _slots(grams: np.ndarray, k: int) -> np.ndarray:
-    return (grams * _FACTORS[k] >> np.uint64(64 - SLOTS)).astype(np.int64)
+def _slots(grams: np.ndarray, k: int, size: int) -> np.ndarray:
+    """The slot of each n-gram by one of the hashes, in a table of ``size`` slots (a power of two)."""
+    return (grams * _FACTORS[k] >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
 def _bit(masks: np.ndarray, i: int) -> np.ndarray:
@@ -59,10 +67,11 @@ class LanguageFilters:
     @staticmethod
     def build(languages: list[str], grams: list[np.ndarray]) -> LanguageFilters:
         kind = np.uint8 if len(languages) <= 8 else np.uint64
-        masks = [np.zeros(1 << SLOTS, kind) for _ in range(0, len(languages), 64)]
+        size = 1 << max(16, (ROOM * max(map(len, grams), default=0)).bit_length())
+        masks = [np.zeros(size, kind) for _ in range(0, len(languages), 64)]
         for i, known in enumerate(grams):
             for k in range(HASHES):
-                np.bitwise_or.at(masks[i // 64], _slots(known, k), kind(1 << i % 64))
+                np.bitwise_or.at(masks[i // 64], _slots(known, k, size), kind(1 << i % 64))
         return LanguageFilters(languages, masks)
 
     def by_chance(self) -> np.ndarray:
@@ -74,7 +83,7 @@ class LanguageFilters:
         found = np.zeros((len(borders) - 1, len(self.languages)))
         for at in range(0, len(data), BLOCK):
             grams = _grams(data[at:at + BLOCK + GRAM - 1])
-            slots = [_slots(grams, k) for k in range(HASHES)]
+            slots = [_slots(grams, k, len(self.masks[0])) for k in range(HASHES)]
             # Those that start in a text and end in it.
             low, high = (np.clip(x - at, 0, len(grams)) for x in (borders[:-1], np.maximum(borders[1:] - GRAM + 1, borders[:-1])))
             for i in range(len(self.languages)):
@@ -117,6 +126,9 @@ def _sample(texts: DataFrame) -> DataFrame:
     for part in (["lang", F.pmod("_key", F.lit(64))], ["lang"]):
         some = Window.partitionBy(*part).orderBy("_key")
         keys = keys.withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= LEARNED_TEXTS).drop("_n")
+    keys = stored(keys, "chosen_texts")
+    if keys.count() <= FEW:
+        keys = F.broadcast(keys)
     return texts.join(keys, ["lang", "_key"]).dropDuplicates(["lang", "_key"]).select("text", "lang")
 
 
@@ -125,11 +137,14 @@ def learn_languages(texts: DataFrame) -> LanguageFilters:
     language; rows without either are left out. Without any rows, no language is known."""
     counts = stored(_sample(texts).mapInArrow(_count_grams, "lang string, gram long, n long")
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language_grams")
-    most = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    rows = (counts.withColumn("_n", F.row_number().over(most)).where(F.col("_n") <= LEARNED_GRAMS)
-            .groupBy("lang").agg(F.sum("n").alias("n"), F.collect_list("gram").alias("grams"))
-            .orderBy(F.desc("n"), "lang").collect())
-    return LanguageFilters.build([r.lang for r in rows], [np.array(r.grams, np.int64).view(np.uint64) for r in rows])
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    languages = [r.lang for r in totals.orderBy(F.desc("total"), "lang").collect()]
+    rate = F.col("n") / F.col("total")
+    counts = stored(counts.join(totals, "lang").withColumn("most", F.max(rate).over(Window.partitionBy("gram")))
+                    .where(rate * FOREIGN > F.col("most")).select("lang", "gram"), "own_grams")
+    # As many as the learned texts of a language have.
+    grams = [counts.where(F.col("lang") == x).select("gram").toArrow().column(0).to_numpy().view(np.uint64) for x in languages]
+    return LanguageFilters.build(languages, grams)
 
 
 def predict_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
