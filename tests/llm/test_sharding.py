@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import zlib
 
+import pytest
+
 from filmlytics.llm.sharding import SHARDS, document_shards, into_shards
 
 
@@ -35,6 +37,25 @@ def test_uneven_keys(spark):
     check([(r.shard, r.slot, r.key, r["size"]) for r in got], 5, 50)
 
 
+@pytest.mark.parametrize("keys", [range(2000), [i**5 for i in range(1000)] * 2, [-(2**63), 2**63 - 1] * 1000])
+def test_borders_equal_those_of_a_running_sum(spark, keys):
+    rnd = random.Random(2)
+    rows = [(k, rnd.randint(1, 99)) for k in keys]
+    got = into_shards(spark.createDataFrame(rows, "doc_id long, size long").repartition(3), 7, piece_rows=300).collect()
+    ordered, total, before = sorted(got, key=lambda r: (r.shard, r.slot)), sum(s for _, s in rows), 0
+    assert sorted((r.doc_id, r["size"]) for r in got) == sorted(rows)
+    check([(r.shard, r.slot, r.doc_id, r["size"]) for r in got], 7, 99)
+    for row, after in zip(ordered, ordered[1:]):
+        before += row["size"]
+        for border in range(row.shard + 1, after.shard + 1):
+            assert abs(before - border * total / 7) <= max(50, 0.002 * total / 7)
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = spark.createDataFrame([(1, 5, 7, 8, 9), (2, 5, 7, 8, 9)], "doc_id int, size int, _key int, `_row` int, `a.b` int")
+    assert sorted(into_shards(rows, 2).collect()) == [(1, 5, 7, 8, 9, 0, 0), (2, 5, 7, 8, 9, 1, 0)]
+
+
 def test_odd_tables(spark):
     rows = spark.createDataFrame([(None, 5), (1, None), (1, 4), (None, None)], "doc_id long, size long")
     got = into_shards(rows, 3).collect()
