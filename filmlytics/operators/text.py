@@ -67,10 +67,11 @@ def overview_keywords(films: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """Keywords of every usable synopsis: lower-case tokens of 3+ characters, stop words removed.
 
     Words are marked by a join with the stop terms and gathered again by film, in text order.
+    Synopses are dealt out by film before they are split, so that their words need not move again.
     A synopsis without keywords has an empty list.
     """
     stops = stop_terms.select(F.col("term").alias("word"), F.lit(True).alias("stop")).distinct()
-    words = (films.where(has_usable_overview(MIN_OVERVIEW_LENGTH))
+    words = (films.where(has_usable_overview(MIN_OVERVIEW_LENGTH)).select("id", "overview").repartition("id")
              .select("id", F.posexplode_outer(keyword_tokens("overview")).alias("pos", "word")))
     kept = F.when(F.col("word").isNotNull() & F.col("stop").isNull(), F.struct("pos", "word"))
     return (words.join(stops, "word", "left").groupBy("id")

@@ -526,21 +526,23 @@ def stream_dedupe_requests(spark, folder):
     return spark.read.parquet(sink)
 
 
-def _monitor(spark, folder, job, start):
+def _monitor(spark, folder, job, start, read):
     """Land what has arrived, bring a monitor up to date and return its table."""
     stream_dedupe_requests(spark, folder)
     landed, _ = _stream_paths(spark, folder, "landing")
     sink, checkpoint = _stream_paths(spark, folder, job)
     streams.run_to_end(start(streams.read_request_stream(spark, landed), sink, checkpoint))
-    return spark.read.parquet(sink)
+    return read(spark, sink, ended=True)
 
 
 def stream_request_counts(spark, folder):
-    return _monitor(spark, folder, "hourly_counts", streams.request_counts_stream)
+    """Requests, corrupt bodies and late senders per hour of arrival and channel."""
+    return _monitor(spark, folder, "arrival_hours", streams.request_counts_stream, streams.request_counts)
 
 
 def stream_requests_by_sent_hour(spark, folder):
-    return _monitor(spark, folder, "sent_hour", streams.requests_by_sent_hour_stream)
+    """Requests and their mean delay per hour in which clients sent them, and model."""
+    return _monitor(spark, folder, "sent_hours", streams.requests_by_sent_hour_stream, streams.requests_by_sent_hour)
 
 
 def stream_score_requests(spark, folder):

@@ -13,8 +13,9 @@ table, where each request stands once.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlytics.schema import RATING_REQUEST_SCHEMA
@@ -23,6 +24,7 @@ from filmlytics.sources.store import path_exists
 
 LATE_SENDER_MINUTES = 10
 MAX_SEND_DELAY_SECONDS = 2 * 3600
+HOUR_MICROS = 3600 * 1_000_000
 
 # Files per micro-batch: bounds a batch when a backlog of landed files is read.
 FILES_PER_TRIGGER = 1000
@@ -78,56 +80,92 @@ def land_requests(stream: DataFrame, sink: str, checkpoint: str, trigger: dict |
 
 
 # --- hourly monitors --------------------------------------------------------
+#
+# Each batch of landed requests is counted by hour and added to the hours that are still open,
+# which the batch before left in ``open/batch_id=N``. Hours that are now complete are published in
+# ``closed/batch_id=N`` and carried no further, so what a job keeps does not grow with its history.
+# A request that turns up after its hour was published adds a row to it. A batch that is run again
+# after a failure replaces its own folders only.
 
-def _hourly_counts(rows: DataFrame) -> DataFrame:
-    late = (F.col("sent_at").isNotNull()
-            & (F.col("sent_at") < F.col("received_at") - F.expr(f"INTERVAL {LATE_SENDER_MINUTES} MINUTES")))
+def _hour(time: str) -> Column:
+    """Start of the UTC hour of a timestamp."""
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
+
+
+def _arrival_hour_counts(rows: DataFrame) -> DataFrame:
+    late = F.col("sent_at") < F.col("received_at") - F.expr(f"INTERVAL {LATE_SENDER_MINUTES} MINUTES")
     corrupt, _ = parse_request_body(F.col("body"))
-    return (rows.withColumn("_corrupt", corrupt.cast("int")).withColumn("_late", late.cast("int"))
-            .groupBy(F.window("received_at", "1 hour").alias("w"), "channel")
-            .agg(F.count(F.lit(1)).alias("requests"), F.sum("_corrupt").alias("corrupt"),
-                 F.sum("_late").alias("late"))
-            .select(F.col("w.start").alias("window_start"), "channel", "requests", "corrupt", "late"))
-
-
-def _publish_counts(counts: DataFrame, sink: str, checkpoint: str, trigger: dict | None):
-    """Keep the table at ``sink`` equal to the counts over all that has arrived. It is small
-    (hours by channels or models), so each batch replaces it."""
-    return (counts.writeStream.outputMode("complete")
-            .foreachBatch(lambda batch, _: batch.write.mode("overwrite").parquet(sink))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return rows.select(_hour("received_at").alias("window_start"), "channel", F.lit(1).alias("requests"),
+                       corrupt.cast("int").alias("corrupt"), F.coalesce(late, F.lit(False)).cast("int").alias("late"),
+                       F.unix_micros("received_at").alias("newest"))
 
 
-def request_counts_stream(landed: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
-    """Requests, corrupt bodies and late senders per arrival hour and channel, from a stream of
-    landed requests."""
-    return _publish_counts(_hourly_counts(landed), sink, checkpoint, trigger)
+def _sent_hour_counts(rows: DataFrame) -> DataFrame:
+    """Requests that are not counted get no hour; they still show how far arrivals have come."""
+    delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
+    counted = delay <= MAX_SEND_DELAY_SECONDS * 1_000_000
+    return rows.select(F.when(counted, _hour("sent_at")).alias("window_start"), "model_name", F.lit(1).alias("requests"),
+                       delay.alias("delay"), F.unix_micros("received_at").alias("newest"))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    hour, group, *numbers, newest = counts.columns
+    return counts.groupBy(hour, group).agg(*[F.sum(n).alias(n) for n in numbers], F.max(newest).alias(newest))
+
+
+def _publish_hours(landed: DataFrame, count: Callable[[DataFrame], DataFrame], wait_seconds: int, sink: str,
+                   checkpoint: str, trigger: dict | None):
+    """Publish each hour once a request has arrived ``wait_seconds`` or more after its end."""
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = count(batch)
+        if batch_id:
+            counts = counts.unionByName(batch.sparkSession.read.parquet(f"{sink}/open/batch_id={batch_id - 1}"))
+        counts = _added_up(counts).persist()
+        try:
+            newest = counts.agg(F.max("newest")).first()[0]
+            end = F.unix_micros("window_start") + HOUR_MICROS + wait_seconds * 1_000_000
+            closed = F.coalesce(end <= F.lit(newest), F.lit(False))
+            counts.where(closed).coalesce(1).write.mode("overwrite").parquet(f"{sink}/closed/batch_id={batch_id}")
+            counts.where(~closed).coalesce(1).write.mode("overwrite").parquet(f"{sink}/open/batch_id={batch_id}")
+        finally:
+            counts.unpersist()
+
+    return (landed.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _delay_seconds():
-    """Arrival minus send time in seconds, exact to the microsecond."""
-    return (F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6
+def _published_hours(spark: SparkSession, sink: str, ended: bool) -> DataFrame:
+    hours = spark.read.parquet(f"{sink}/closed")
+    if ended:
+        left = spark.read.parquet(f"{sink}/open")
+        # The hour of the newest arrival is always open, so the last batch has left rows.
+        hours = hours.union(left.where(F.col("batch_id") == left.agg(F.max("batch_id")).first()[0]))
+    return _added_up(hours.drop("batch_id").where("window_start is not null")).drop("newest")
 
 
-def _counted_by_sent_hour(rows: DataFrame) -> DataFrame:
-    delay_micros = F.unix_micros("received_at") - F.unix_micros("sent_at")
-    return rows.where(F.col("sent_at").isNotNull() & (delay_micros <= MAX_SEND_DELAY_SECONDS * 1_000_000))
+def request_counts_stream(landed: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
+    """Requests, corrupt bodies and late senders per arrival hour and channel, from a stream of
+    landed requests. An hour is published once a request of a later hour has arrived."""
+    return _publish_hours(landed, _arrival_hour_counts, 0, sink, checkpoint, trigger)
 
 
-def _sent_hour_counts(rows: DataFrame) -> DataFrame:
-    return (rows.withColumn("_delay", _delay_seconds())
-            .groupBy(F.window("sent_at", "1 hour").alias("w"), "model_name")
-            .agg(F.count(F.lit(1)).alias("requests"), F.avg("_delay").alias("mean_delay_seconds"))
-            .select(F.col("w.start").alias("window_start"), "model_name", "requests",
-                    "mean_delay_seconds"))
+def request_counts(spark: SparkSession, sink: str, ended: bool = False) -> DataFrame:
+    """What ``request_counts_stream`` has published; of a run that has ``ended``, all hours."""
+    return _published_hours(spark, sink, ended)
 
 
 def requests_by_sent_hour_stream(landed: DataFrame, sink: str, checkpoint: str,
                                  trigger: dict | None = None):
-    """Requests per client send hour and model, ignoring those over two hours late, from a
-    stream of landed requests."""
-    return _publish_counts(_sent_hour_counts(_counted_by_sent_hour(landed)), sink, checkpoint, trigger)
+    """Requests per client send hour and model, from a stream of landed requests. Those over two
+    hours late are not counted, so an hour is published two hours after its end."""
+    return _publish_hours(landed, _sent_hour_counts, MAX_SEND_DELAY_SECONDS, sink, checkpoint, trigger)
+
+
+def requests_by_sent_hour(spark: SparkSession, sink: str, ended: bool = False) -> DataFrame:
+    """What ``requests_by_sent_hour_stream`` has published; of a run that has ``ended``, all hours."""
+    return _published_hours(spark, sink, ended).select(
+        "window_start", "model_name", "requests", (F.col("delay") / F.col("requests") / 1e6).alias("mean_delay_seconds"))
 
 
 # --- scoring ----------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,5 +69,28 @@ def test_restart_without_loss_or_duplicates(spark, small):
     landed = spark.read.parquet(land + "/sink")
     assert landed.count() == landed.select("request_id").distinct().count()
     assert_same(landed, small, streams.STREAM_DEDUPE_REQUESTS_SQL, ["request_id"])
-    assert_same(spark.read.parquet(counts + "/sink"), small, streams.STREAM_REQUEST_COUNTS_SQL,
+    assert_same(streams.request_counts(spark, counts + "/sink", ended=True), small, streams.STREAM_REQUEST_COUNTS_SQL,
                 ["window_start", "channel"])
+
+
+MONITORS = [(streams.request_counts_stream, streams.request_counts, streams.STREAM_REQUEST_COUNTS_SQL, "channel", 0),
+            (streams.requests_by_sent_hour_stream, streams.requests_by_sent_hour,
+             streams.STREAM_REQUESTS_BY_SENT_HOUR_SQL, "model_name", 2)]
+
+
+@pytest.mark.parametrize("start,read,sql,group,wait", MONITORS, ids=["arrival", "sent"])
+def test_hours_are_published_once_complete(spark, small, start, read, sql, group, wait):
+    """Requests arrive in order, in three batches; in between, only complete hours are seen."""
+    rows = spark.read.parquet(os.path.join(small, "rating_requests.parquet")).dropDuplicates(["request_id"])
+    micros = F.unix_micros("received_at")
+    cuts = [float("-inf"), *rows.select(micros.alias("t")).approxQuantile("t", [0.3, 0.7], 0), float("inf")]
+    source, work = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="stream-")
+    for low, high in zip(cuts, cuts[1:]):
+        rows.where((micros > low) & (micros <= high)).coalesce(1).write.mode("append").parquet(source)
+        streams.run_to_end(start(streams.read_request_stream(spark, source), work + "/sink", work + "/ck"))
+        newest = spark.read.parquet(source).agg(F.max("received_at")).first()[0]
+        seen = {(r.window_start, r[group]): r.requests for r in read(spark, work + "/sink").collect()}
+        so_far = {(r.window_start, r[group]): r.requests for r in read(spark, work + "/sink", ended=True).collect()}
+        complete = {k: n for k, n in so_far.items() if k[0] + timedelta(hours=1 + wait) <= newest}
+        assert seen == complete and len(seen) < len(so_far)
+    assert_same(read(spark, work + "/sink", ended=True), small, sql, ["window_start", group])
