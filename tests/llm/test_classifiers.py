@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from filmlytics.llm import language_id, quality_classifier
@@ -39,6 +41,30 @@ def test_more_languages_than_a_mask_has_bits(spark):
     assert [r.lang for r in predict_languages(docs, filters).collect() if r.lang != r.lang_pred] == []
 
 
+def test_filters_equal_plain_sets():
+    # Made-up languages that share letters; one text is longer than a block.
+    rnd = random.Random(3)
+    words = {lang: ["".join(rnd.choices(letters, k=rnd.randint(3, 9))) for _ in range(300)]
+             for lang, letters in (("x", "abcdefgh"), ("y", "efghijkl"), ("z", "ijklabcd"))}
+    text = lambda lang, n: " ".join(rnd.choices(words[lang], k=n))
+    grams = lambda t: [t[i:i + language_id.GRAM] for i in range(len(t) - language_id.GRAM + 1)]
+    learned = {lang: text(lang, 3000) for lang in words}
+    known = {lang: set(grams(t)) for lang, t in learned.items()}
+    filters = language_id.LanguageFilters.build(list(words), [
+        np.unique(language_id._grams(np.frombuffer(t.encode(), np.uint8))) for t in learned.values()])
+    texts = [text(lang, n) for lang in words for n in (1, 5, 50)] + ["", text("x", 90) + text("y", 180_000)]
+    assert len(texts[-1]) > language_id.BLOCK
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    n, found = filters.counts(data, np.cumsum([0, *map(len, texts)]))
+    chance = filters.by_chance()
+    for t, total, counts in zip(texts, n, found):
+        exact = np.array([sum(g in known[lang] for g in grams(t)) for lang in words])
+        assert total == len(grams(t)) and (counts >= exact).all()
+        assert (counts - exact <= 5 + 3 * chance * total).all()
+    best = [max(words, key=lambda lang: sum(g in known[lang] for g in grams(t))) for t in texts if len(t) > 20]
+    assert [p for p, t in zip(filters.decide(pa.array(texts))[0], texts) if len(t) > 20] == best
+
+
 def test_copies_do_not_fill_the_language_sample(spark, monkeypatch):
     monkeypatch.setattr(language_id, "LEARNED_TEXTS", 5)
     texts = spark.range(400).selectExpr("concat('text ', id % 20) as text", "if(id % 20 < 16, 'en', 'de') as lang")

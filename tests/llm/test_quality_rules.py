@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from statistics import pvariance
 
 from filmlytics.llm.quality_rules import document_verdicts, host_verdicts, judge_documents
 
@@ -47,3 +48,17 @@ def test_hosts_are_judged_by_their_rates(spark):
     got = {r.source: r for r in host_verdicts(spark.createDataFrame(rows, "source string, base_failed boolean")).collect()}
     assert [s for s, r in got.items() if r.host_failed] == ["bad"]
     assert got["h0"].failure_rate < got["new"].failure_rate < got["bad"].failure_rate
+
+
+def test_host_rates_equal_the_formula(spark):
+    rnd = random.Random(5)
+    hosts = {f"h{h}": [rnd.random() < h / 12 for _ in range(rnd.randint(1, 60))] for h in range(12)}
+    rows = [(h, f) for h, failed in hosts.items() for f in failed]
+    got = {r.source: r for r in host_verdicts(spark.createDataFrame(rows, "source string, base_failed boolean")).collect()}
+    mean = sum(f for _, f in rows) / len(rows)
+    rates = [sum(f) / len(f) for f in hosts.values()]
+    chance = mean * (1 - mean) * sum(1 / len(f) for f in hosts.values()) / len(hosts)
+    weight = max(1, mean * (1 - mean) / max(1e-6, pvariance(rates) - chance) - 1)
+    for host, failed in hosts.items():
+        rate = (sum(failed) + mean * weight) / (len(failed) + weight)
+        assert abs(got[host].failure_rate - rate) < 1e-9 and got[host].host_failed == (rate >= 0.8)
