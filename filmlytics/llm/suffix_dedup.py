@@ -1,22 +1,19 @@
 """Removal of byte strings that already occur in an earlier document.
 
 Of a string of ``LENGTH`` bytes that starts in several documents, only the document with
-the smallest id keeps its bytes. Whether two such strings are equal is found as suffix
-arrays are built by bucket-pointer refinement: positions first lie in buckets of equal
-grams (``GRAM`` bytes); a bucket is then refined by the bucket numbers of a later offset,
-which are known already, and only buckets that hold different strings are refined again.
-
-A corpus has too many positions to sort them all, so this runs in two steps:
-
-1. Neighbouring positions whose strings share their smallest gram form a stretch. A
-   stretch goes into the bucket of that gram and is refined by the rest of its bytes.
-   Stretches that an earlier document holds as a whole are removed at once.
-2. Where a bucket still holds different stretches of several documents, each position
-   gets the pair (bucket of its gram, bucket of the gram ``GRAM`` bytes later), which
-   together name its whole string.
-
-Each task first settles what its own documents repeat, so a passage that a third of all
-documents share reaches a bucket once per task, not once per document.
+the smallest id keeps its bytes. Which strings are equal is found as suffix arrays are
+built by bucket-pointer refinement (``refined_buckets``): positions first lie in buckets of
+equal ``FIRST`` bytes; each bucket is then sorted by the bucket numbers of a later offset,
+and the new, finer numbers serve the next refinement, until ``LENGTH`` bytes are told apart.
+
+A corpus has too many positions to sort them all, so they are dealt out first:
+
+1. Neighbouring positions whose strings share their smallest gram of ``GRAM`` bytes form a
+   stretch. Only stretches whose gram occurs in several documents can hold repeats.
+2. Each group of documents refines the positions in these stretches and settles what its own
+   documents repeat, so a passage that a third of all documents share goes on once per
+   group, not once per document.
+3. The bytes of what is left are brought together by gram, and refined in the same way.
 """
 
 from __future__ import annotations
@@ -31,18 +28,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmlytics.llm.common import (BLOCK, BYTE_SYMBOLS, Fingerprints, beside, covered, doc_ids, document_groups,
-                                   group_of, located, mix, numbered, read_documents, stored, stretches, whole, with_rest,
-                                   without_rest)
+                                   group_of, located, numbered, read_documents, running_minimum, stored, stretches,
+                                   whole, with_rest, without_rest)
 from filmlytics.llm.tokens import text_bytes
 
 LENGTH, GRAM = 50, 25
+# Bytes that the first buckets are told apart by.
+FIRST = 8
 # Stretches that a task holds before it hands them on.
 _HELD = 1_000_000
 
-# Records travel packed: one row holds all records of a task and bucket.
-_PACKED = "_group int, open boolean, gram binary, rest binary, doc binary, row binary, start binary, count binary"
+# Records travel packed: one row holds all records of a task and bucket. Open ones are still to
+# be compared in the bucket of their gram; the others are on their way back to their texts.
+_PACKED = "_group int, open boolean, gram binary, text binary, doc binary, row binary, start binary, count binary"
 _PACKED_ARROW = pa.schema([("_group", pa.int32()), ("open", pa.bool_())]
-                          + [(c, pa.binary()) for c in ("gram", "rest", "doc", "row", "start", "count")])
+                          + [(c, pa.binary()) for c in ("gram", "text", "doc", "row", "start", "count")])
 
 
 def _small(values: np.ndarray) -> bytes:
@@ -57,22 +57,21 @@ def _wide(data: bytes) -> np.ndarray:
 
 
 def _packed(group: np.ndarray, row: np.ndarray, start: np.ndarray, count: np.ndarray, doc: np.ndarray | None = None,
-            gram: np.ndarray | None = None, rest: np.ndarray | None = None, open_: bool = False) -> pa.RecordBatch:
+            gram: np.ndarray | None = None, texts: list[bytes] | None = None) -> pa.RecordBatch:
     """One row for each group, from records in any order. Those that go back to their texts
-    need no ``doc``, ``gram`` and ``rest``."""
+    need no ``doc``, ``gram`` and ``texts``."""
     order = np.lexsort((row, group) if doc is None else (row, doc, group))
     group = group[order]
-    cuts = np.flatnonzero(np.diff(group)) + 1
-    rows = {"_group": group[np.concatenate([[0], cuts])] if len(group) else group, "open": None}
-    for name, values in (("gram", gram), ("rest", rest)):
-        rows[name] = [v.tobytes() for v in np.split(values[order], cuts)] if values is not None else None
-    rows["doc"] = [_small(np.diff(v, prepend=0)) for v in np.split(doc[order], cuts)] if doc is not None else None
-    rows["row"] = [_small(v) for v in np.split(row[order], cuts)]
-    rows["start"] = [_small(v) for v in np.split(start[order], cuts)]
-    rows["count"] = [_small(v) for v in np.split(count[order], cuts)]
-    n = len(rows["_group"])
-    rows["open"] = [open_] * n
-    rows = {k: ([None] * n if v is None else list(v)[:n]) for k, v in rows.items()}
+    cuts = np.flatnonzero(np.diff(group, prepend=-1))
+    spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(group)]))
+
+    def parts(values: np.ndarray | None, pack: Callable) -> list[bytes | None]:
+        return [None] * len(spans) if values is None else [pack(values[order[a:b]]) for a, b in spans]
+
+    rows = {"_group": group[cuts], "open": [doc is not None] * len(spans), "gram": parts(gram, np.ndarray.tobytes),
+            "text": [None if texts is None else b"".join([texts[i] for i in order[a:b].tolist()]) for a, b in spans],
+            "doc": parts(doc, lambda v: _small(np.diff(v, prepend=0))),
+            "row": parts(row, _small), "start": parts(start, _small), "count": parts(count, _small)}
     return pa.RecordBatch.from_pydict({f.name: pa.array(rows[f.name], f.type) for f in _PACKED_ARROW}, _PACKED_ARROW)
 
 
@@ -82,22 +81,92 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(p) if p else np.zeros(0, np.int64) for p in parts)
 
 
-def _settle(gram, rest, doc, row, start, count, buckets: int, groups: int) -> Iterator[pa.RecordBatch]:
-    """What a task hands on: of each string, the records of the earliest document go to
-    their bucket; all others are repeats already."""
+def _opened(table: pa.Table) -> tuple[list[pa.RecordBatch], pa.Table, np.ndarray]:
+    """Records that only pass through a bucket, those to compare in it, and the documents of these."""
+    is_open = np.array(table.column("open").to_pylist(), bool)
+    passed = table.filter(pa.array(~is_open)).select(_PACKED_ARROW.names).combine_chunks().to_batches()
+    table = table.filter(pa.array(is_open))
+    docs = [np.cumsum(_wide(d)) for d in table.column("doc").to_pylist()]
+    return passed, table, np.concatenate(docs) if docs else np.zeros(0, np.int64)
+
+
+def refined_buckets(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Bucket numbers of the strings of ``LENGTH`` bytes that start at the places ``at``: equal
+    strings, and only these, share a number, and numbers are in the order of the strings.
+
+    A bucket's number is the place of its first member in sorted order, so a bucket can be
+    split without touching the numbers of others.
+    """
+    if not len(at):
+        return at
+    last = len(data) - FIRST + 1
+    reach = np.flatnonzero(covered(at, at + LENGTH - FIRST + 1, last))
+    index = np.zeros(last, np.int64)
+    index[reach] = np.arange(len(reach))
+    keys = np.ndarray(last, ">u8", np.ascontiguousarray(data), strides=(1,))[reach].astype(np.uint64)
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    size = np.diff(first, append=len(order))
+    bucket, known = np.empty(len(reach), np.int64), FIRST
+    bucket[order] = np.repeat(first, size)
+    while known < LENGTH:
+        order = order[np.repeat(size > 1, size)]
+        if not len(order):
+            break
+        # ``known`` bytes are told apart. The numbers of a later offset tell apart ``step`` more.
+        step = min(known, LENGTH - known)
+        keys = bucket[order] << 32 | bucket[index[np.minimum(reach[order] + step, last - 1)]]
+        turn = np.argsort(keys)
+        order, keys = order[turn], keys[turn]
+        old = keys >> 32
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        size = np.diff(first, append=len(order))
+        whole_bucket = np.flatnonzero(np.diff(old, prepend=-1))
+        begin = np.repeat(whole_bucket, np.diff(whole_bucket, append=len(order)))
+        bucket[order] = old + np.repeat(first, size) - begin
+        known += step
+    return bucket[index[at]]
+
+
+def _said_before(data: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which of the strings at the places ``at`` also start in an earlier document."""
+    bucket = refined_buckets(data, at)
+    earliest = np.full(bucket.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, bucket, doc)
+    return doc > earliest[bucket]
+
+
+def _runs(at: np.ndarray, *alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and length of runs of neighbouring places that agree in ``alike``."""
+    new = np.ones(len(at), bool)
+    new[1:] = np.diff(at) != 1
+    for values in alike:
+        new[1:] |= values[1:] != values[:-1]
+    first = np.flatnonzero(new)
+    return first, np.diff(first, append=len(at))
+
+
+def _shared(gram: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which records have a gram that several documents hold, and which are of the earliest of these."""
+    order = np.argsort(gram, kind="stable")
+    first = np.flatnonzero(np.diff(gram[order], prepend=~gram[order[:1]]))
+    size = np.diff(first, append=len(gram))
+    low, high = np.empty(len(gram), np.int64), np.empty(len(gram), np.int64)
+    low[order] = np.repeat(np.minimum.reduceat(doc[order], first), size)
+    high[order] = np.repeat(np.maximum.reduceat(doc[order], first), size)
+    return high > low, doc == low
+
+
+def _hand_on(gram, doc, row, start, count, buckets: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """What a task hands on: stretches that may repeat another one of the task go back to their
+    texts; of each gram, those of the earliest document go to its bucket."""
     if not len(gram):
         return
-    name = mix(gram ^ mix(rest))
-    order = np.argsort(name, kind="stable")
-    first = np.flatnonzero(np.diff(name[order], prepend=~name[order[:1]]))
-    earliest = np.empty(len(gram), np.int64)
-    earliest[order] = np.repeat(np.minimum.reduceat(doc[order], first), np.diff(first, append=len(gram)))
-    again = doc > earliest
-    if again.any():
-        yield _packed(row[again] % groups, row[again], start[again], count[again])
-    ours = ~again
+    shared, ours = _shared(gram, doc)
+    if shared.any():
+        yield _packed(row[shared] % groups, row[shared], start[shared], count[shared])
     bucket = (gram[ours] % np.uint64(buckets)).astype(np.int64)
-    yield _packed(bucket, row[ours], start[ours], count[ours], doc[ours], gram[ours], rest[ours], True)
+    yield _packed(bucket, row[ours], start[ours], count[ours], doc[ours], gram[ours])
 
 
 def _blocks(data: np.ndarray, borders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -117,67 +186,89 @@ def _find_stretches(buckets: int, groups: int):
             ids, rows = doc_ids(batch.column(0)), batch.column(2).to_numpy()
             data, borders = text_bytes(batch.column(1))
             for part, owner, at in _blocks(data, borders):
-                prints = Fingerprints(BYTE_SYMBOLS[part])
-                gram, start, count = stretches(prints, owner, LENGTH, GRAM)
-                rest = prints.of(start, start + count + LENGTH - 1)
+                gram, start, count = stretches(Fingerprints(BYTE_SYMBOLS[part]), owner, LENGTH, GRAM)
                 text = owner[start]
-                held.append((gram, rest, ids[text], rows[text], start + at - borders[text], count))
+                held.append((gram, ids[text], rows[text], start + at - borders[text], count))
                 size += len(gram)
             if size > _HELD:
-                yield from _settle(*map(np.concatenate, zip(*held)), buckets, groups)
+                yield from _hand_on(*map(np.concatenate, zip(*held)), buckets, groups)
                 held, size = [], 0
         if held:
-            yield from _settle(*map(np.concatenate, zip(*held)), buckets, groups)
+            yield from _hand_on(*map(np.concatenate, zip(*held)), buckets, groups)
+    return function
+
+
+def _ask_for_shared(groups: int):
+    """One bucket: ask for the stretches whose gram several documents hold."""
+    def function(table: pa.Table) -> pa.Table:
+        passed, table, doc = _opened(table)
+        if len(doc):
+            row, start, count = _unpacked(table)
+            ask, _ = _shared(np.concatenate([np.frombuffer(d, np.uint64) for d in table.column("gram").to_pylist()]), doc)
+            passed.append(_packed(row[ask] % groups, row[ask], start[ask], count[ask]))
+        return pa.Table.from_batches(passed, _PACKED_ARROW)
     return function
 
 
 def _find_strings(buckets: int, groups: int):
-    """The same for the single positions that a note asks for."""
+    """One group of documents: what they repeat of each other goes back to their texts, the bytes
+    of all else that was asked for go to the bucket of their gram."""
     def function(docs: pa.Table, notes: pa.Table) -> pa.Table:
         row, start, count = _unpacked(notes)
         ids, rows = doc_ids(docs.column("doc_id")), docs.column("_row").to_numpy()
         data, borders = text_bytes(whole(docs.column("text")))
         first = borders[located(docs.column("_row"), row)] + start
         wanted = covered(first, first + count, len(data))
-        held = [(np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 4]
+        again, left = [], []
         for part, owner, at in _blocks(data, borders):
-            grams = Fingerprints(BYTE_SYMBOLS[part]).grams(GRAM)
             place = np.flatnonzero(wanted[at:at + min(BLOCK, max(0, len(part) - LENGTH + 1))])
-            t = owner[place]
-            held.append((grams[place], grams[place + LENGTH - GRAM], ids[t], rows[t], place + at - borders[t],
-                         np.ones(len(place), np.int64)))
-        return pa.Table.from_batches(_settle(*map(np.concatenate, zip(*held)), buckets, groups), _PACKED_ARROW)
+            if not len(place):
+                continue
+            gram = running_minimum(Fingerprints(BYTE_SYMBOLS[part]).grams(GRAM), LENGTH - GRAM + 1)[place]
+            text = owner[place]
+            said = _said_before(part, place, ids[text])
+            for records, these, marks in ((again, said, np.zeros_like(gram)), (left, ~said, gram)):
+                p, t, g = place[these], text[these], marks[these]
+                run, n = _runs(p, t, g)
+                records.append((p[run] + at, t[run], g[run], n))
+        out = []
+        if again:
+            place, text, _, n = map(np.concatenate, zip(*again))
+            out.append(_packed(rows[text] % groups, rows[text], place - borders[text], n))
+            place, text, gram, n = map(np.concatenate, zip(*left))
+            raw = memoryview(np.ascontiguousarray(data))
+            pieces = [raw[a:b] for a, b in zip(place.tolist(), (place + n + LENGTH - 1).tolist())]
+            # A byte of the gram's number keeps strings of different grams apart within the bucket.
+            out.append(_packed((gram % np.uint64(buckets)).astype(np.int64), rows[text], place - borders[text], n, ids[text],
+                               (gram // np.uint64(buckets)).astype(np.uint8), pieces))
+        return pa.Table.from_batches(out, _PACKED_ARROW)
     return function
 
 
-def _refine(groups: int, last: bool):
-    """One bucket: equal strings of which an earlier document has one, then, unless this is
-    the last refinement, the earliest records of strings that differ but share their gram."""
+def _refine(groups: int):
+    """One bucket: strings that an earlier document has go back to their texts. Grams are taken
+    together up to about a block of bytes, which bounds memory."""
     def function(table: pa.Table) -> pa.Table:
-        is_open = np.array(table.column("open").to_pylist(), bool)
-        passed = table.filter(pa.array(~is_open)).select(_PACKED_ARROW.names).combine_chunks().to_batches()
-        table = table.filter(pa.array(is_open))
+        out, table, doc = _opened(table)
+        if not len(doc):
+            return pa.Table.from_batches(out, _PACKED_ARROW)
         row, start, count = _unpacked(table)
-        if not len(row):
-            return pa.Table.from_batches(passed, _PACKED_ARROW)
-        doc = np.concatenate([np.cumsum(_wide(d)) for d in table.column("doc").to_pylist()])
-        gram, rest = (np.concatenate([np.frombuffer(d, np.uint64) for d in table.column(c).to_pylist()])
-                      for c in ("gram", "rest"))
-        order = np.lexsort((doc, rest, gram))
-        gram, rest, doc, row, start, count = (x[order] for x in (gram, rest, doc, row, start, count))
-        new_gram = np.diff(gram, prepend=~gram[:1]) != 0
-        new_string = new_gram | (np.diff(rest, prepend=~rest[:1]) != 0)
-        string = np.cumsum(new_string) - 1
-        earliest = doc[new_string][string]
-        again = doc > earliest
-        out = [*passed, _packed(row[again] % groups, row[again], start[again], count[again])]
-        if not last:
-            at = np.flatnonzero(new_gram)
-            size = np.diff(at, append=len(gram))
-            differ = np.add.reduceat(new_string, at, dtype=np.int64) > 1
-            differ &= np.minimum.reduceat(doc, at) != np.maximum.reduceat(doc, at)
-            ask = np.repeat(differ, size) & ~again
-            out.append(_packed(row[ask] % groups, row[ask], start[ask], count[ask], open_=True))
+        gram, data = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8) for c in ("gram", "text"))
+        size = count + LENGTH - 1
+        begin = np.cumsum(size) - size
+        portion = (np.cumsum(np.bincount(gram, size, 256)).astype(np.int64) // BLOCK)[gram]
+        for k in np.unique(portion):
+            some = np.flatnonzero(portion == k)
+            ends = np.cumsum(size[some])
+            first = ends - size[some]
+            part = data[np.arange(ends[-1]) + np.repeat(begin[some] - first, size[some])]
+            run = np.repeat(np.arange(len(some)), count[some])
+            within = np.arange(len(run)) - np.repeat(np.cumsum(count[some]) - count[some], count[some])
+            said = _said_before(part, first[run] + within, doc[some][run])
+            run, within = run[said], within[said]
+            at, n = _runs(within, run)
+            record = some[run[at]]
+            out.append(_packed(row[record] % groups, row[record], start[record] + within[at], n))
         return pa.Table.from_batches(out, _PACKED_ARROW)
     return function
 
@@ -226,12 +317,10 @@ def _without_repeats(docs: DataFrame, cut: Callable, schema: T.StructType) -> Da
     rows = numbered(docs)
     groups = buckets = document_groups(rows)
     notes = rows.select("doc_id", "text", "_row").mapInArrow(_find_stretches(buckets, groups), _PACKED)
-    notes = stored(notes.groupBy("open", "_group").applyInArrow(_refine(groups, False), _PACKED), "stretches")
+    notes = stored(notes.groupBy("open", "_group").applyInArrow(_ask_for_shared(groups), _PACKED), "stretches")
     dealt = rows.withColumn("_group", group_of("_row", groups))
-    strings = beside(dealt.select("_group", "_row", "doc_id", "text"), notes.where("open"), _find_strings(buckets, groups),
-                     _PACKED, groups)
-    strings = stored(strings.groupBy("open", "_group").applyInArrow(_refine(groups, True), _PACKED), "strings")
-    repeats = notes.where("not open").union(strings)
+    strings = beside(dealt.select("_group", "_row", "doc_id", "text"), notes, _find_strings(buckets, groups), _PACKED, groups)
+    repeats = stored(strings.groupBy("open", "_group").applyInArrow(_refine(groups), _PACKED), "strings")
     return beside(dealt, repeats, cut(schema.names, to_arrow_schema(schema)), schema, groups)
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import types as T
 
-from filmlytics.llm.suffix_dedup import LENGTH, remove_repeated_strings, repeated_string_digest
+from filmlytics.llm.suffix_dedup import LENGTH, refined_buckets, remove_repeated_strings, repeated_string_digest
 
 
 def by_hand(rows):
@@ -55,6 +56,17 @@ def test_equals_a_plain_search(spark, seed):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect()} == by_hand(rows)
 
 
+@pytest.mark.parametrize("letters", [1, 2, 4])
+def test_buckets_are_in_the_order_of_their_strings(letters):
+    rnd = np.random.default_rng(letters)
+    data = rnd.integers(0, letters, 1500).astype(np.uint8)
+    data = np.concatenate([data, data[100:900], np.zeros(300, np.uint8), data[:200]])
+    at = np.sort(rnd.choice(len(data) - LENGTH + 1, 1200, replace=False))
+    buckets, strings = refined_buckets(data, at), [data[i:i + LENGTH].tobytes() for i in at]
+    assert [strings[i] for i in np.argsort(buckets, kind="stable")] == sorted(strings)
+    assert len(set(buckets.tolist())) == len(set(strings))
+
+
 def test_digest_of_a_folder(spark, small):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
     want = {d: (*v[:3], hashlib.sha256(v[3]).hexdigest()) for d, v in by_hand(rows).items()}
