@@ -128,9 +128,8 @@ def refined_buckets(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return bucket[index[at]]
 
 
-def _said_before(data: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Which of the strings at the places ``at`` also start in an earlier document."""
-    bucket = refined_buckets(data, at)
+def _said_before(bucket: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which strings also start in an earlier document, by the buckets of the strings."""
     earliest = np.full(bucket.max(initial=0) + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, bucket, doc)
     return doc > earliest[bucket]
@@ -226,7 +225,7 @@ def _find_strings(buckets: int, groups: int):
                 continue
             gram = running_minimum(Fingerprints(BYTE_SYMBOLS[part]).grams(GRAM), LENGTH - GRAM + 1)[place]
             text = owner[place]
-            said = _said_before(part, place, ids[text])
+            said = _said_before(refined_buckets(part, place), ids[text])
             for records, these, marks in ((again, said, np.zeros_like(gram)), (left, ~said, gram)):
                 p, t, g = place[these], text[these], marks[these]
                 run, n = _runs(p, t, g)
@@ -245,9 +244,15 @@ def _find_strings(buckets: int, groups: int):
     return function
 
 
+def _places(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The places of runs that start at ``first`` and have ``count`` places each."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
 def _refine(groups: int):
-    """One bucket: strings that an earlier document has go back to their texts. Grams are taken
-    together up to about a block of bytes, which bounds memory."""
+    """One bucket: strings that an earlier document has go back to their texts. Records with equal
+    bytes share the work of refinement. Grams are taken together up to about a block of bytes,
+    which bounds memory."""
     def function(table: pa.Table) -> pa.Table:
         out, table, doc = _opened(table)
         if not len(doc):
@@ -255,20 +260,24 @@ def _refine(groups: int):
         row, start, count = _unpacked(table)
         gram, data = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8) for c in ("gram", "text"))
         size = count + LENGTH - 1
-        begin = np.cumsum(size) - size
-        portion = (np.cumsum(np.bincount(gram, size, 256)).astype(np.int64) // BLOCK)[gram]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        same = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        text = same.dictionary_encode().indices.to_numpy().astype(np.int64)
+        example = np.empty(text.max() + 1, np.int64)
+        example[text] = np.arange(len(text))
+        portion = (np.cumsum(np.bincount(gram[example], size[example], 256)).astype(np.int64) // BLOCK)[gram]
+        head = np.empty(len(example), np.int64)
         for k in np.unique(portion):
-            some = np.flatnonzero(portion == k)
-            ends = np.cumsum(size[some])
-            first = ends - size[some]
-            part = data[np.arange(ends[-1]) + np.repeat(begin[some] - first, size[some])]
-            run = np.repeat(np.arange(len(some)), count[some])
-            within = np.arange(len(run)) - np.repeat(np.cumsum(count[some]) - count[some], count[some])
-            said = _said_before(part, first[run] + within, doc[some][run])
+            texts, some = np.flatnonzero(portion[example] == k), np.flatnonzero(portion == k)
+            of = example[texts]
+            part = data[_places(ends[of], size[of])]
+            bucket = refined_buckets(part, _places(np.cumsum(size[of]) - size[of], count[of]))
+            head[texts] = np.cumsum(count[of]) - count[of]
+            run, within = np.repeat(some, count[some]), _places(np.zeros(len(some), np.int64), count[some])
+            said = _said_before(bucket[head[text[run]] + within], doc[run])
             run, within = run[said], within[said]
             at, n = _runs(within, run)
-            record = some[run[at]]
-            out.append(_packed(row[record] % groups, row[record], start[record] + within[at], n))
+            out.append(_packed(row[run[at]] % groups, row[run[at]], start[run[at]] + within[at], n))
         return pa.Table.from_batches(out, _PACKED_ARROW)
     return function
 
