@@ -82,6 +82,22 @@ def clean_films(raw: DataFrame) -> DataFrame:
     return parse_films(raw).dropDuplicates()
 
 
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows that differ between two versions of a table with the same columns and a unique ``key``.
+
+    ``change`` is ``new``, ``withdrawn`` or ``changed``; ``changed_columns`` names the columns whose
+    values differ, in table order, and is empty for the first two. NULL equals NULL only.
+    """
+    old, new = (df.select(key, F.struct(*[c for c in df.columns if c != key]).alias(name))
+                for df, name in ((before, "_old"), (after, "_new")))
+    differ = [F.when(~F.col(f"_old.`{c}`").eqNullSafe(F.col(f"_new.`{c}`")), F.lit(c)) for c in after.columns if c != key]
+    both = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    change = F.when(both, "changed").when(F.col("_old").isNull(), "new").otherwise("withdrawn")
+    columns = F.when(both, F.array_compact(F.array(*differ))).otherwise(F.array().cast("array<string>"))
+    return (old.join(new, key, "full").select(key, change.alias("change"), columns.alias("changed_columns"))
+            .where("change <> 'changed' or size(changed_columns) > 0"))
+
+
 def number_rows(df: DataFrame, order_by: str | list[str], id_col: str = "id",
                 partitions: int | None = None, drop_order: bool = True) -> DataFrame:
     """Number rows 1..n without gaps in ascending ``order_by`` (a unique key).

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlytics.ml import features, scoring, training, tuning
-from filmlytics.operators import cleaning, evaluation, monitoring, reports, requests, splits, text, trials
+from filmlytics.operators import (cleaning, duplicates, evaluation, factors, monitoring, people, reports, requests, splits,
+                                  text, trials)
 from filmlytics.plans import jobs
 from filmlytics.session import apply_defaults, dataset_folder
 from filmlytics.sources.store import path_fingerprint, publish_once
@@ -147,6 +148,19 @@ def release_calendar_report(spark, folder):
     return reports.release_calendar(read_film_records(spark, folder), read_table(spark, folder, "film_releases"))
 
 
+def people_track_record(spark, folder):
+    apply_defaults(spark)
+    return people.people_track_record(read_film_records(spark, folder), read_table(spark, folder, "film_releases"))
+
+
+def gross_factors(spark, folder):
+    return factors.gross_factors(film_table(spark, folder))
+
+
+def duplicate_films(spark, folder):
+    return duplicates.duplicate_films(film_table(spark, folder), stop_terms(spark, folder))
+
+
 # --- monitoring -------------------------------------------------------------
 
 def export_quality_report(spark, folder):

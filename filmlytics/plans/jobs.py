@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlytics.operators.cleaning import conform_schema, stored_films
+from filmlytics.operators.cleaning import changed_rows, conform_schema, stored_films
 from filmlytics.schema import RAW_FILM_SCHEMA
-from filmlytics.sources.store import read_stored, replace_table
+from filmlytics.session import fresh_folder
+from filmlytics.sources.store import latest_version, read_stored, replace_table
 
 
 def ingest_films(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
@@ -22,6 +23,24 @@ def ingest_films(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     return read_stored(spark, target)
 
 
+def update_film_table(spark: SparkSession, export: DataFrame, target: str) -> DataFrame:
+    """The nightly job: make the film table at ``target`` equal to ``export`` and report the differences.
+
+    ``export`` holds clean films; returns the rows of ``changed_rows``. Each change writes a new
+    version of the table beside the earlier ones, which readers find with ``latest_version``. A
+    version counts once it is complete, so a job that was stopped can simply run again. Without
+    differences nothing is written; without an earlier version all films are new.
+    """
+    version, path = latest_version(spark, target)
+    stored = read_stored(spark, path) if version else export.limit(0)
+    report = fresh_folder(spark, "film_changes")
+    replace_table(changed_rows(stored, export, "row_id"), report)
+    changes = read_stored(spark, report)
+    if not version or not changes.isEmpty():
+        replace_table(export, f"{target}/v{version + 1}")
+    return changes
+
+
 def quarantine_requests(spark: SparkSession, requests: DataFrame, scorable_path: str,
                         quarantine_path: str) -> DataFrame:
     """Split requests into a scorable table and a quarantine table with reasons.

@@ -27,6 +27,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def latest_version(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Number and folder of the last complete version of a table kept as ``v1``, ``v2``, ...; 0 if there is none."""
+    version = 0
+    while path_exists(spark, f"{path}/v{version + 1}/_SUCCESS"):
+        version += 1
+    return version, f"{path}/v{version}"
+
+
 def path_fingerprint(spark: SparkSession, path: str) -> tuple:
     """(total bytes, latest modification time) of the files under ``path``."""
     jvm = spark._jvm

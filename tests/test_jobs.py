@@ -7,7 +7,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from filmlytics.operators import text
-from filmlytics.plans import catalog
+from filmlytics.plans import catalog, jobs
+from filmlytics.session import fresh_folder
+from filmlytics.sources.store import latest_version
 
 
 def _stop_terms(spark, *terms):
@@ -73,3 +75,15 @@ def test_publish_once_keeps_first_complete_copy(spark):
     publish_once(spark, lambda: spark.range(50), target)
     assert spark.read.parquet(target).count() == 5
     assert not [p for p in os.listdir(os.path.dirname(target)) if "staging" in p]
+
+
+def test_updating_the_film_table_twice_changes_nothing(spark):
+    target = fresh_folder(spark, "updates")
+    table = lambda *rows: spark.createDataFrame(rows, "row_id long, series_title string, gross double")
+    first, second = table((1, "a", None), (2, "b", 2.0), (3, "c", 3.0)), table((1, "a", 1.0), (2, "b", 2.0), (4, None, None))
+    assert {r.change for r in jobs.update_film_table(spark, first, target).collect()} == {"new"}
+    got = {tuple(r)[:2] + (tuple(r.changed_columns),) for r in jobs.update_film_table(spark, second, target).collect()}
+    assert got == {(1, "changed", ("gross",)), (3, "withdrawn", ()), (4, "new", ())}
+    assert jobs.update_film_table(spark, second, target).count() == 0
+    version, path = latest_version(spark, target)
+    assert version == 2 and sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, second.collect()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from filmlytics.operators import cleaning, monitoring, reports, text
+from filmlytics.operators import cleaning, duplicates, monitoring, people, reports, text
 from filmlytics.plans import catalog
 from tests.oracle import assert_same
 
@@ -30,6 +30,8 @@ CASES = [
     ("frequent_collaborators", catalog.frequent_collaborators, reports.FREQUENT_COLLABORATORS_SQL,
      ["person_a", "person_b"]),
     ("release_calendar_report", catalog.release_calendar_report, reports.RELEASE_CALENDAR_SQL, ["period", "value"]),
+    ("people_track_record", catalog.people_track_record, people.PEOPLE_TRACK_RECORD_SQL, ["row_id", "person"]),
+    ("duplicate_films", catalog.duplicate_films, duplicates.DUPLICATE_FILMS_SQL, ["id"]),
     ("export_quality_report", catalog.export_quality_report, monitoring.EXPORT_QUALITY_SQL, ["column_name"]),
     ("input_drift_report", catalog.input_drift_report, monitoring.INPUT_DRIFT_SQL, ["day", "column_name"]),
     ("score_drift_report", catalog.score_drift_report, monitoring.SCORE_DRIFT_SQL, ["day", "model_name", "verdict"]),
