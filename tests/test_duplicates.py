@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from filmlytics.operators import duplicates
 from filmlytics.operators.duplicates import duplicate_films
 
 
@@ -18,3 +19,12 @@ def test_matches_carry_over_and_need_year_director_and_keywords(spark):
     got = {tuple(r) for r in duplicate_films(films, stops).collect()}
     assert got == {(i, 1, 5) for i in range(1, 6)} | {(11, 11, 2), (12, 11, 2)}
     assert duplicate_films(films.limit(0), stops).count() == 0
+
+
+def test_films_that_share_a_rare_word_are_not_all_compared(spark):
+    rows = [(i, 1990, "Ana Ruiz", "albatross " + " ".join(f"word{i}x{k}" for k in range(20))) for i in range(60)]
+    near = [(100 + i, 1990, "Ana Ruiz", rows[0][3] + f" end{i}") for i in range(3)]
+    films = spark.createDataFrame(rows + near, "id long, released_year int, director string, overview string")
+    known = duplicates._keyword_sets(films, spark.createDataFrame([("the",)], "term string"))
+    ids = {0, 100, 101, 102}
+    assert {tuple(r) for r in duplicates._candidates(known).collect()} == {(a, b) for a in ids for b in ids if a < b}
